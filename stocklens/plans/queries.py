@@ -11,8 +11,15 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from stocklens.plans import performance, sector_trend, shared_trend
-from stocklens.sources.tables import read_stock_listings, read_stock_prices
+from stocklens.plans import deliveries, performance, quality, sector_trend, shared_trend
+from stocklens.sources import listing_lines as listing_csv
+from stocklens.sources import price_lines as price_csv
+from stocklens.sources.tables import (
+    read_listing_lines,
+    read_price_lines,
+    read_stock_listings,
+    read_stock_prices,
+)
 
 
 def _prices(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -132,3 +139,104 @@ def same_trend_companies_rolling(spark: SparkSession, data_dir: str) -> DataFram
 def company_annual_change(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean yearly change of each company's tickers, as a whole percent."""
     return shared_trend.company_annual_change(_prices(spark, data_dir), _listings(spark, data_dir))
+
+
+# --- versions, repeats and listing gaps ---------------------------------------------
+
+
+def current_daily_quotes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The latest recorded version of each ticker and date, with its version count."""
+    return quality.current_daily_quotes(_prices(spark, data_dir))
+
+
+def ticker_performance_current(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ticker ranking over 2008-2018 on current versions only."""
+    return quality.ticker_performance_current(_prices(spark, data_dir))
+
+
+def sector_yearly_trend_current(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sector yearly trend over 2008-2018 on current versions only."""
+    return quality.sector_yearly_trend_current(_prices(spark, data_dir), _listings(spark, data_dir))
+
+
+def duplicate_quotes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ticker-dates delivered more than once and how their versions differ."""
+    return quality.duplicate_quotes(_prices(spark, data_dir))
+
+
+def late_quotes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Price rows recorded five or more days after their trading date."""
+    return quality.late_quotes(_prices(spark, data_dir))
+
+
+def quote_row_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Typed price rows unfit for strict analyses, with the first reason."""
+    return quality.split_quotes(_prices(spark, data_dir))[1]
+
+
+def unlisted_tickers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tickers that trade without a listing, with row count and date range."""
+    return quality.unlisted_tickers(_prices(spark, data_dir), _listings(spark, data_dir))
+
+
+def listings_without_prices(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Listed tickers that never appear in the price feed."""
+    return quality.listings_without_prices(_prices(spark, data_dir), _listings(spark, data_dir))
+
+
+def ambiguous_listings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tickers listed under more than one distinct company name."""
+    return quality.ambiguous_listings(_listings(spark, data_dir))
+
+
+def near_duplicate_company_names(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Company names equal up to case, blanks and Unicode normalization."""
+    return quality.near_duplicate_company_names(_listings(spark, data_dir))
+
+
+# --- delivered files ----------------------------------------------------------------
+
+
+def read_prices_required(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Typed rows of price lines whose close, volume and date are valid."""
+    return price_csv.read_prices(read_price_lines(spark, data_dir), "required")
+
+
+def read_prices_strict(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Typed rows of price lines where every field is present and valid."""
+    return price_csv.read_prices(read_price_lines(spark, data_dir), "strict")
+
+
+def read_prices_nullable(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every non-empty data line, unparsable values as NULL."""
+    return price_csv.read_prices(read_price_lines(spark, data_dir), "nullable")
+
+
+def read_prices_fail_fast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Required validation that stops the job at the first invalid line."""
+    return price_csv.read_prices(read_price_lines(spark, data_dir), "fail")
+
+
+def price_line_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Price lines rejected by required validation, with the first failed check."""
+    return price_csv.rejected_price_lines(read_price_lines(spark, data_dir))
+
+
+def read_listings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Listing lines parsed as quoted CSV, kept when they have five fields."""
+    return listing_csv.read_listings(read_listing_lines(spark, data_dir))
+
+
+def listing_line_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Listing lines the reader rejects, with the reason."""
+    return listing_csv.rejected_listing_lines(read_listing_lines(spark, data_dir))
+
+
+def price_file_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per price file: lines, headers, valid, strict and rejected lines, date range."""
+    return deliveries.price_file_quality(read_price_lines(spark, data_dir))
+
+
+def resent_price_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Price files whose content repeats an earlier delivery."""
+    return deliveries.resent_price_files(read_price_lines(spark, data_dir))
