@@ -55,4 +55,8 @@ def round_to_long(x: Column) -> Column:
 def fixed_2(x: Column) -> Column:
     """Text with exactly two decimals, half up, never ``-0.00``; NULL stays NULL."""
     r = F.round(x, 2)
-    return F.when(r == 0, F.lit("0.00")).otherwise(F.format_string("%.2f", r))
+    return (
+        F.when(r.isNull(), F.lit(None).cast("string"))
+        .when(r == 0, F.lit("0.00"))
+        .otherwise(F.format_string("%.2f", r))
+    )

@@ -24,10 +24,24 @@ DATE_PATTERN = r"^\d{4}-\d{2}-\d{2}$"
 ALPHANUMERIC_PATTERN = r"^[A-Za-z0-9]+$"
 
 
+def number_text_value(s: Column) -> Column:
+    """The double written in ``s`` when it matches the number pattern, else NULL.
+
+    A very large exponent can still give an infinity; ``finite_or_null``
+    removes it. Split in two so that a plan can compute the cast once and
+    then refer to it.
+    """
+    return F.when(s.rlike(NUMBER_PATTERN), strip_blanks(s).try_cast("double"))
+
+
+def finite_or_null(v: Column) -> Column:
+    """``v`` when it is a finite number, else NULL."""
+    return F.when(is_finite(v), v)
+
+
 def parse_number(s: Column) -> Column:
     """A finite double, or NULL when ``s`` is not a number or overflows."""
-    value = F.when(s.rlike(NUMBER_PATTERN), strip_blanks(s).try_cast("double"))
-    return F.when(is_finite(value), value)
+    return finite_or_null(number_text_value(s))
 
 
 def parse_integer(s: Column) -> Column:
@@ -45,6 +59,21 @@ def is_alphanumeric(s: Column) -> Column:
     return F.coalesce(s.rlike(ALPHANUMERIC_PATTERN), F.lit(False))
 
 
+def parsed_once(df, columns):
+    """Hand ``columns`` on as the output of a one-row generator.
+
+    Catalyst pushes filters down through projections by substituting each
+    column's defining expression, so a filter on a parsed value would repeat
+    the whole parse (split, regex, cast) in the scan's filter, once per
+    reference. Filters on a generator's output are never pushed below it,
+    so routing the parsed values through ``inline(array(struct(...)))``
+    keeps every value computed exactly once, however many later filters
+    (validity, date range, finiteness) refer to it.
+    """
+    others = [c for c in df.columns if c not in set(columns)]
+    return df.select(*others, F.inline(F.array(F.struct(*[F.col(c) for c in columns]))))
+
+
 def strip_line_ends(line: Column) -> Column:
     """Remove one leading byte-order mark (U+FEFF) and one trailing carriage return."""
     return F.regexp_replace(F.regexp_replace(line, "^\\x{FEFF}", ""), "\\r\\z", "")
@@ -53,3 +82,37 @@ def strip_line_ends(line: Column) -> Column:
 def strip_blanks(s: Column) -> Column:
     """Remove white space around a field."""
     return F.regexp_replace(s, r"^\s+|\s+$", "")
+
+
+# One quoted-CSV field: quoted (inner quotes doubled), unquoted, or empty.
+CSV_FIELD = r'(?:"(?:[^"]|"")*"|[^,"][^,]*|)'
+# A whole line made only of well-formed quoted-CSV fields.
+CSV_LINE = rf"^{CSV_FIELD}(?:,{CSV_FIELD})*$"
+
+
+def unquote_csv_field(field: Column) -> Column:
+    """Remove the enclosing quotes of a quoted field and undouble inner quotes."""
+    inner = F.regexp_replace(F.regexp_extract(field, r'^"(.*)"$', 1), '""', '"')
+    return F.when(field.startswith('"'), inner).otherwise(field)
+
+
+def is_well_formed_csv(text: Column) -> Column:
+    """True when every quoted field is closed and followed by a comma or the end."""
+    return text.rlike(CSV_LINE)
+
+
+def split_quoted_csv(text: Column) -> Column:
+    """The unquoted fields of a well-formed quoted-CSV line, as an array.
+
+    Each field is matched together with the comma before it (a comma is put
+    in front of the line), so no match is empty and a quoted field's inner
+    commas never split it. Check ``is_well_formed_csv`` first: on a line
+    that is not well formed the split is not meaningful.
+    """
+    pieces = F.regexp_extract_all(F.concat(F.lit(","), text), F.lit(rf",({CSV_FIELD})"), 1)
+    return F.transform(pieces, unquote_csv_field)
+
+
+def first_csv_field(text: Column) -> Column:
+    """The first field of a quoted-CSV line, unquoted, even if the line is malformed."""
+    return unquote_csv_field(F.regexp_extract(text, r'^("(?:[^"]|"")*"|[^,]*)', 1))

@@ -19,6 +19,10 @@ from pyspark.sql import functions as F
 from stocklens.functions.numeric import pct_change
 
 _ENDPOINT = ("date", "close")
+# Prices summed as decimals: a double converts through its shortest decimal
+# text (the price as delivered), so the total is exact and independent of
+# the order in which partitions are added.
+EXACT_PRICE = "decimal(38,18)"
 
 
 def _endpoint_struct(cond: Column | None = None) -> Column:
@@ -37,7 +41,8 @@ def quote_summary(quotes: DataFrame, keys: Sequence[str]) -> DataFrame:
     Output columns: the keys, ``first_date``, ``first_close``, ``last_date``,
     ``last_close``, ``change_pct`` (unrounded double, NULL when the first close
     is 0), ``min_close``, ``max_close``, ``avg_volume``, ``volume_sum``,
-    ``close_sum`` and ``n_rows``. Unused columns are pruned by the optimizer,
+    ``close_sum``, ``close_sum_exact`` (the same total as an exact decimal)
+    and ``n_rows``. Unused columns are pruned by the optimizer,
     so callers select what they need.
     """
     agg = quotes.groupBy(*keys).agg(
@@ -48,6 +53,7 @@ def quote_summary(quotes: DataFrame, keys: Sequence[str]) -> DataFrame:
         F.avg("volume").alias("avg_volume"),
         F.sum("volume").alias("volume_sum"),
         F.sum("close").alias("close_sum"),
+        F.sum(F.col("close").cast(EXACT_PRICE)).alias("close_sum_exact"),
         F.count(F.lit(1)).alias("n_rows"),
     )
     return agg.select(
@@ -62,6 +68,7 @@ def quote_summary(quotes: DataFrame, keys: Sequence[str]) -> DataFrame:
         "avg_volume",
         "volume_sum",
         "close_sum",
+        "close_sum_exact",
         "n_rows",
     )
 

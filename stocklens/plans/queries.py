@@ -11,9 +11,18 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from stocklens.plans import deliveries, performance, quality, sector_trend, shared_trend
+from stocklens.plans import (
+    deliveries,
+    jobs,
+    performance,
+    quality,
+    reports,
+    sector_trend,
+    shared_trend,
+)
 from stocklens.sources import listing_lines as listing_csv
 from stocklens.sources import price_lines as price_csv
+from stocklens.sources.sinks import output_root
 from stocklens.sources.tables import (
     read_listing_lines,
     read_price_lines,
@@ -240,3 +249,109 @@ def price_file_quality(spark: SparkSession, data_dir: str) -> DataFrame:
 def resent_price_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Price files whose content repeats an earlier delivery."""
     return deliveries.resent_price_files(read_price_lines(spark, data_dir))
+
+
+# --- jobs that store their result ---------------------------------------------------
+
+
+def ticker_performance_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ranking from delivered price lines, stored as table ``ticker_performance_job``."""
+    return jobs.ticker_performance_job(read_price_lines(spark, data_dir), "ticker_performance_job")
+
+
+def ticker_performance_strict_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ranking from strictly validated price lines, stored as a table."""
+    return jobs.ticker_performance_job(
+        read_price_lines(spark, data_dir), "ticker_performance_strict_job", validation="strict"
+    )
+
+
+def ticker_performance_floor_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ranking from delivered price lines with the change rounded down, stored."""
+    return jobs.ticker_performance_job(
+        read_price_lines(spark, data_dir), "ticker_performance_floor_job", rounding="floor"
+    )
+
+
+def sector_yearly_trend_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sector yearly trend from delivered price and listing lines, stored."""
+    return jobs.sector_yearly_trend_job(
+        read_price_lines(spark, data_dir), read_listing_lines(spark, data_dir), "sector_yearly_trend_job"
+    )
+
+
+def same_trend_companies_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Shared-trend groups from delivered lines, stored with names joined by '--'."""
+    return jobs.same_trend_companies_job(
+        read_price_lines(spark, data_dir), read_listing_lines(spark, data_dir), "same_trend_companies_job"
+    )
+
+
+def same_trend_companies_strict_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Shared-trend groups under strict rows, unambiguous listings and per-ticker years."""
+    return jobs.same_trend_companies_job(
+        read_price_lines(spark, data_dir),
+        read_listing_lines(spark, data_dir),
+        "same_trend_companies_strict_job",
+        strict=True,
+    )
+
+
+def load_price_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Typed catalog table ``stock_prices_loaded`` from delivered price lines."""
+    return jobs.load_price_table(read_price_lines(spark, data_dir), "stock_prices_loaded")
+
+
+def load_listing_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Five-column catalog table ``stock_listings_loaded`` from delivered listing lines."""
+    return jobs.load_listing_table(read_listing_lines(spark, data_dir), "stock_listings_loaded")
+
+
+# --- text reports -------------------------------------------------------------------
+
+
+def _report_path(spark: SparkSession, name: str) -> str:
+    return f"{output_root(spark)}/reports/{name}"
+
+
+def ticker_performance_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ranking as numbered CSV lines, written under the warehouse's reports folder."""
+    ranking = performance.ticker_performance(_prices(spark, data_dir))
+    return reports.write_ticker_report(ranking, _report_path(spark, "ticker_performance_report"))
+
+
+def reload_ticker_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the ranking report, then read it back into typed rows."""
+    path = _report_path(spark, "reload_ticker_report")
+    reports.write_ticker_report(performance.ticker_performance(_prices(spark, data_dir)), path)
+    return reports.read_ticker_report(spark, path)
+
+
+def sector_trend_report_keyed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The sector trend as key-tab-value lines."""
+    trend = sector_trend.sector_yearly_trend(_prices(spark, data_dir), _listings(spark, data_dir))
+    return reports.write_lines(
+        reports.sector_trend_keyed_lines(trend), _report_path(spark, "sector_trend_report_keyed")
+    )
+
+
+def _trend_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    return shared_trend.same_trend_companies(_prices(spark, data_dir), _listings(spark, data_dir))
+
+
+def trend_groups_report_hive(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Shared-trend groups as ``A--B,x,y,z`` lines."""
+    lines = reports.trend_groups_dashed_lines(_trend_groups(spark, data_dir))
+    return reports.write_lines(lines, _report_path(spark, "trend_groups_report_hive"))
+
+
+def trend_groups_report_keyed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Shared-trend groups as ``{A, B}<TAB>2016: x, ...`` lines in one file."""
+    lines = reports.trend_groups_keyed_lines(_trend_groups(spark, data_dir))
+    return reports.write_lines(lines, _report_path(spark, "trend_groups_report_keyed"), single_file=True)
+
+
+def trend_groups_report_flat(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Shared-trend groups as flat ``A,B,x,y,z`` lines."""
+    lines = reports.trend_groups_flat_lines(_trend_groups(spark, data_dir))
+    return reports.write_lines(lines, _report_path(spark, "trend_groups_report_flat"))

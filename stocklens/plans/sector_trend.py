@@ -30,17 +30,18 @@ def group_yearly_trend(
     join, so the join and the final aggregation handle per-ticker rows, not
     daily rows. ``avg_annual_volume`` is rounded half up to a whole number;
     ``avg_change_pct`` (the mean of non-null changes) and ``avg_close``
-    (total close over total rows) to two places.
+    (total close over total rows, summed exactly as decimals so that the
+    half-up rounding does not depend on summation order) to two places.
     """
     quotes = in_years(usable_quotes(prices), first_year, last_year)
     per_ticker = ticker_year_summary(quotes).select(
-        "ticker", "year", "volume_sum", "close_sum", "n_rows", "change_pct"
+        "ticker", "year", "volume_sum", "close_sum_exact", "n_rows", "change_pct"
     )
     joined = attach_attribute(per_ticker, listings, group)
     agg = joined.groupBy(group, "year").agg(
         F.avg("volume_sum").alias("_volume"),
         F.avg("change_pct").alias("_change"),
-        F.sum("close_sum").alias("_close_sum"),
+        F.sum("close_sum_exact").alias("_close_sum"),
         F.sum("n_rows").alias("_rows"),
     )
     return agg.select(
@@ -48,7 +49,7 @@ def group_yearly_trend(
         "year",
         round_to_long(F.col("_volume")).alias("avg_annual_volume"),
         round_half_up(F.col("_change"), 2).alias("avg_change_pct"),
-        round_half_up(F.col("_close_sum") / F.col("_rows"), 2).alias("avg_close"),
+        F.round(F.col("_close_sum") / F.col("_rows"), 2).cast("double").alias("avg_close"),
     )
 
 

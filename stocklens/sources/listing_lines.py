@@ -16,23 +16,17 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stocklens.functions.parsing import strip_line_ends
+from stocklens.functions.parsing import (
+    first_csv_field,
+    is_well_formed_csv,
+    parsed_once,
+    split_quoted_csv,
+    strip_line_ends,
+)
 
 FIELDS = ("ticker", "exchange", "name", "sector", "industry")
 LISTING_COLUMNS = ("file_name", "line_no", *FIELDS)
 
-# One CSV field: quoted (with doubled inner quotes), unquoted, or empty.
-_FIELD = r'(?:"(?:[^"]|"")*"|[^,"][^,]*|)'
-# A whole line made only of well-formed fields.
-WELL_FORMED = rf"^{_FIELD}(?:,{_FIELD})*$"
-# Each field with the comma before it, over the line with a comma in front.
-_FIELD_WITH_SEPARATOR = rf',({_FIELD})'
-
-
-def _unquote(field: F.Column) -> F.Column:
-    inner = F.regexp_replace(F.regexp_extract(field, r'^"(.*)"$', 1), '""', '"')
-    return F.when(field.startswith('"'), inner).otherwise(field)
-
 
 def parse_listing_lines(lines: DataFrame) -> DataFrame:
     """Add ``_fields`` (unquoted), ``is_header`` and ``reason`` to each line.
@@ -42,20 +36,16 @@ def parse_listing_lines(lines: DataFrame) -> DataFrame:
     five fields, and NULL for kept lines and header lines.
     """
     text = strip_line_ends(F.col("line"))
-    well_formed = text.rlike(WELL_FORMED)
-    pieces = F.regexp_extract_all(F.concat(F.lit(","), text), F.lit(_FIELD_WITH_SEPARATOR), 1)
-    fields = F.transform(pieces, _unquote)
-    first_raw = F.regexp_extract(text, rf'^("(?:[^"]|"")*"|[^,]*)', 1)
-    is_header = _unquote(first_raw) == F.lit("ticker")
-    parsed = lines.withColumn("_fields", F.when(well_formed, fields)).withColumn(
-        "is_header", is_header
+    well_formed = is_well_formed_csv(text)
+    parsed = lines.withColumn("_fields", F.when(well_formed, split_quoted_csv(text))).withColumn(
+        "is_header", first_csv_field(text) == F.lit("ticker")
     )
     reason = (
         F.when(F.col("is_header"), F.lit(None).cast("string"))
         .when(~well_formed, F.lit("quote"))
         .when(F.size("_fields") != len(FIELDS), F.lit("field_count"))
     )
-    return parsed.withColumn("reason", reason)
+    return parsed_once(parsed.withColumn("reason", reason), ["_fields", "is_header", "reason"])
 
 
 def read_listings(lines: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:

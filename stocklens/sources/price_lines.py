@@ -3,9 +3,9 @@
 Input is a DataFrame of raw lines with ``file_name``, ``line_no`` and
 ``line`` (other columns pass through). Each line is split on every comma,
 there is no quoting, and the eight fields are taken by position:
-``ticker,open,close,adj_close,low,high,volume,date``. Parsing is a single
-projection of built-in functions, so it runs in the scan stage with no
-shuffle and no Python.
+``ticker,open,close,adj_close,low,high,volume,date``. Parsing is a
+set of projections of built-in functions, so it runs in the scan stage with
+no shuffle and no Python.
 
 Validation modes:
 
@@ -22,14 +22,16 @@ Header lines (first field ``ticker``) are neither kept nor rejected.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stocklens.functions.parsing import (
+    finite_or_null,
     is_alphanumeric,
+    number_text_value,
     parse_date,
     parse_integer,
-    parse_number,
+    parsed_once,
     strip_line_ends,
 )
 
@@ -40,45 +42,50 @@ VALIDATIONS = ("required", "strict", "nullable", "fail")
 REJECT_REASONS = ("field_count", "close", "volume", "date")
 
 
-def _field(i: int) -> Column:
-    return F.try_element_at(F.col("_fields"), F.lit(i))
-
-
 def parse_price_lines(lines: DataFrame) -> DataFrame:
     """Add raw fields, typed values and checks to each line.
 
-    Adds ``_text`` (line without BOM and final CR), ``_fields``, ``is_header``,
+    Adds ``_text`` (line without BOM and final CR), ``is_header``,
     the typed columns of ``FIELDS``, ``reason`` (first failed check of the
     required mode, NULL if the line is kept or a header) and ``strict_ok``.
+    The work is laid out as successive projections that refer to earlier
+    results by name, so each field is split, matched and cast exactly once
+    and the generated code stays compact; the results leave through
+    ``parsed_once`` so later filters do not repeat the parse.
     """
-    text = strip_line_ends(F.col("line"))
-    with_fields = lines.withColumn("_text", text).withColumn("_fields", F.split("_text", ",", -1))
-    n = F.size("_fields")
-    raw = {name: _field(i + 1) for i, name in enumerate(FIELDS)}
-    typed = {name: parse_number(raw[name]) for name in PRICE_FIELDS}
-    typed["volume"] = parse_integer(raw["volume"])
-    typed["date"] = parse_date(raw["date"])
-    is_header = F.coalesce(raw["ticker"] == F.lit("ticker"), F.lit(False))
+    staged = lines.withColumn("_text", strip_line_ends(F.col("line")))
+    staged = staged.withColumn("_fields", F.split("_text", ",", -1))
+    staged = staged.select(
+        "*",
+        F.size("_fields").alias("_n"),
+        *[F.try_element_at(F.col("_fields"), F.lit(i + 1)).alias(f"_raw_{name}") for i, name in enumerate(FIELDS)],
+    )
+    staged = staged.select(
+        "*",
+        *[number_text_value(F.col(f"_raw_{name}")).alias(f"_num_{name}") for name in PRICE_FIELDS],
+        parse_integer(F.col("_raw_volume")).alias("volume"),
+        parse_date(F.col("_raw_date")).alias("date"),
+        F.coalesce(F.col("_raw_ticker") == F.lit("ticker"), F.lit(False)).alias("is_header"),
+        F.col("_raw_ticker").alias("ticker"),
+    )
+    staged = staged.select(
+        "*", *[finite_or_null(F.col(f"_num_{name}")).alias(name) for name in PRICE_FIELDS]
+    )
     reason = (
-        F.when(is_header, F.lit(None).cast("string"))
-        .when(n != 8, F.lit("field_count"))
-        .when(typed["close"].isNull(), F.lit("close"))
-        .when(typed["volume"].isNull(), F.lit("volume"))
-        .when(typed["date"].isNull(), F.lit("date"))
+        F.when(F.col("is_header"), F.lit(None).cast("string"))
+        .when(F.col("_n") != 8, F.lit("field_count"))
+        .when(F.col("close").isNull(), F.lit("close"))
+        .when(F.col("volume").isNull(), F.lit("volume"))
+        .when(F.col("date").isNull(), F.lit("date"))
     )
-    strict_ok = (n == 8) & ~is_header & is_alphanumeric(raw["ticker"])
+    strict_ok = (F.col("_n") == 8) & ~F.col("is_header") & is_alphanumeric(F.col("_raw_ticker"))
     for name in FIELDS:
-        strict_ok = strict_ok & (F.coalesce(F.length(raw[name]), F.lit(0)) > 0)
+        strict_ok = strict_ok & (F.coalesce(F.length(F.col(f"_raw_{name}")), F.lit(0)) > 0)
     for name in (*PRICE_FIELDS, "volume", "date"):
-        strict_ok = strict_ok & typed[name].isNotNull()
-    return with_fields.select(
-        "*",
-        is_header.alias("is_header"),
-        raw["ticker"].alias("ticker"),
-        *[typed[name].alias(name) for name in FIELDS if name != "ticker"],
-        reason.alias("reason"),
-        strict_ok.alias("strict_ok"),
-    )
+        strict_ok = strict_ok & F.col(name).isNotNull()
+    internal = [f"_raw_{n}" for n in FIELDS] + [f"_num_{n}" for n in PRICE_FIELDS] + ["_fields", "_n"]
+    checked = staged.select("*", reason.alias("reason"), strict_ok.alias("strict_ok")).drop(*internal)
+    return parsed_once(checked, [*FIELDS, "is_header", "reason", "strict_ok", "_text"])
 
 
 def read_prices(lines: DataFrame, validation: str = "required", keep: tuple[str, ...] = ()) -> DataFrame:
