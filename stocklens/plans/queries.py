@@ -13,12 +13,14 @@ from pyspark.sql import DataFrame, SparkSession
 
 from stocklens.plans import (
     deliveries,
+    estimates,
     jobs,
     performance,
     quality,
     reports,
     sector_trend,
     shared_trend,
+    trend_graph,
 )
 from stocklens.sources import listing_lines as listing_csv
 from stocklens.sources import price_lines as price_csv
@@ -355,3 +357,34 @@ def trend_groups_report_flat(spark: SparkSession, data_dir: str) -> DataFrame:
     """Shared-trend groups as flat ``A,B,x,y,z`` lines."""
     lines = reports.trend_groups_flat_lines(_trend_groups(spark, data_dir))
     return reports.write_lines(lines, _report_path(spark, "trend_groups_report_flat"))
+
+
+# --- approximate answers ------------------------------------------------------------
+
+
+def approx_distinct_tickers_by_sector_year(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimated distinct tickers trading per sector and year of 2008-2018."""
+    return estimates.approx_distinct_tickers(_prices(spark, data_dir), _listings(spark, data_dir))
+
+
+def approx_sector_change_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimated quartiles of tickers' yearly changes per sector and year."""
+    return estimates.approx_change_quartiles(_prices(spark, data_dir), _listings(spark, data_dir))
+
+
+def approx_ticker_median_volume(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimated median daily volume per ticker over 2008-2018."""
+    return estimates.approx_median_volume(_prices(spark, data_dir))
+
+
+# --- trend neighbourhoods -----------------------------------------------------------
+
+
+def trend_neighbour_components(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Companies chained by 2016-2018 trends differing by at most one point a year."""
+    return trend_graph.trend_neighbour_components(_prices(spark, data_dir), _listings(spark, data_dir))
+
+
+def trend_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """k-means clusters of companies by their 2016-2018 whole-percent trends."""
+    return trend_graph.trend_clusters(_prices(spark, data_dir), _listings(spark, data_dir))

@@ -17,26 +17,22 @@ from stocklens.operators.validity import in_years, usable_quotes
 from stocklens.plans.performance import FIRST_YEAR, LAST_YEAR
 
 
-def group_yearly_trend(
-    prices: DataFrame,
-    listings: DataFrame,
-    group: str = "sector",
-    first_year: int = FIRST_YEAR,
-    last_year: int = LAST_YEAR,
-) -> DataFrame:
-    """Three yearly means per value of the listing column ``group``.
+def ticker_year_totals(quotes: DataFrame) -> DataFrame:
+    """Per ticker and year: volume total, exact close total, rows and change.
 
-    Prices are reduced to one row per ticker and year before the listing
-    join, so the join and the final aggregation handle per-ticker rows, not
-    daily rows. ``avg_annual_volume`` is rounded half up to a whole number;
-    ``avg_change_pct`` (the mean of non-null changes) and ``avg_close``
-    (total close over total rows, summed exactly as decimals so that the
-    half-up rounding does not depend on summation order) to two places.
+    This is the only step that reads daily rows; everything after it works
+    on one row per ticker and year. It is a plain aggregation, so it can run
+    as a streaming aggregation whose state is these rows.
     """
-    quotes = in_years(usable_quotes(prices), first_year, last_year)
-    per_ticker = ticker_year_summary(quotes).select(
+    return ticker_year_summary(quotes).select(
         "ticker", "year", "volume_sum", "close_sum_exact", "n_rows", "change_pct"
     )
+
+
+def trend_from_ticker_years(
+    per_ticker: DataFrame, listings: DataFrame, group: str = "sector"
+) -> DataFrame:
+    """The three yearly means per ``group`` from ``ticker_year_totals`` rows."""
     joined = attach_attribute(per_ticker, listings, group)
     agg = joined.groupBy(group, "year").agg(
         F.avg("volume_sum").alias("_volume"),
@@ -53,6 +49,26 @@ def group_yearly_trend(
     )
 
 
+def group_yearly_trend(
+    prices: DataFrame,
+    listings: DataFrame,
+    group: str = "sector",
+    first_year: int = FIRST_YEAR,
+    last_year: int = LAST_YEAR,
+) -> DataFrame:
+    """Three yearly means per value of the listing column ``group``.
+
+    Prices are reduced to one row per ticker and year before the listing
+    join, so the join and the final aggregation handle per-ticker rows, not
+    daily rows. ``avg_annual_volume`` is rounded half up to a whole number;
+    ``avg_change_pct`` (the mean of non-null changes) and ``avg_close``
+    (total close over total rows, summed exactly as decimals so that the
+    half-up rounding does not depend on summation order) to two places.
+    """
+    quotes = in_years(usable_quotes(prices), first_year, last_year)
+    return trend_from_ticker_years(ticker_year_totals(quotes), listings, group)
+
+
 def sector_yearly_trend(prices: DataFrame, listings: DataFrame, **kw) -> DataFrame:
     """``group_yearly_trend`` by sector."""
     return group_yearly_trend(prices, listings, "sector", **kw)

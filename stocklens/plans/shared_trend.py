@@ -26,6 +26,35 @@ def _window_quotes(prices: DataFrame, years: Sequence[int]) -> DataFrame:
     return in_years(usable_quotes(prices), min(years), max(years))
 
 
+def ticker_trends(prices: DataFrame, years: Sequence[int] = TREND_YEARS) -> DataFrame:
+    """One row per ticker with ``change_<y>`` and ``usable_<y>`` for each year.
+
+    The only step over daily rows: a single aggregation by ticker, which a
+    stream can keep as its state.
+    """
+    return yearly_changes_wide(_window_quotes(prices, years), years)
+
+
+def company_trends_from_tickers(
+    wide: DataFrame,
+    listings: DataFrame,
+    years: Sequence[int] = TREND_YEARS,
+    rounding: str = "trunc",
+    completeness: str = "company",
+    unambiguous: bool = False,
+) -> DataFrame:
+    """Company values per year from ``ticker_trends`` rows (see ``company_trends``)."""
+    if completeness not in COMPLETENESS:
+        raise ValueError(f"completeness must be one of {COMPLETENESS}")
+    if completeness == "ticker":
+        wide = wide.filter(F.expr(" AND ".join(f"usable_{y}" for y in years)))
+    names = unambiguous_name_pairs(listings) if unambiguous else listing_pairs(listings, "name")
+    value_cols = [f"change_{y}" for y in years]
+    return company_means(wide.select("ticker", *value_cols), names, value_cols, rounding).dropna(
+        subset=value_cols
+    )
+
+
 def company_trends(
     prices: DataFrame,
     listings: DataFrame,
@@ -43,15 +72,24 @@ def company_trends(
     Columns: ``name`` and ``change_<year>``; companies missing a year are
     left out.
     """
-    if completeness not in COMPLETENESS:
-        raise ValueError(f"completeness must be one of {COMPLETENESS}")
-    wide = yearly_changes_wide(_window_quotes(prices, years), years)
-    if completeness == "ticker":
-        wide = wide.filter(F.expr(" AND ".join(f"usable_{y}" for y in years)))
-    names = unambiguous_name_pairs(listings) if unambiguous else listing_pairs(listings, "name")
-    value_cols = [f"change_{y}" for y in years]
-    return company_means(wide.select("ticker", *value_cols), names, value_cols, rounding).dropna(
-        subset=value_cols
+    return company_trends_from_tickers(
+        ticker_trends(prices, years), listings, years, rounding, completeness, unambiguous
+    )
+
+
+def groups_from_ticker_trends(
+    wide: DataFrame,
+    listings: DataFrame,
+    years: Sequence[int] = TREND_YEARS,
+    rounding: str = "trunc",
+    completeness: str = "company",
+    unambiguous: bool = False,
+    min_size: int = 2,
+) -> DataFrame:
+    """Shared-trend company groups from ``ticker_trends`` rows."""
+    trends = company_trends_from_tickers(wide, listings, years, rounding, completeness, unambiguous)
+    return equal_value_groups(
+        trends, "name", [f"change_{y}" for y in years], "companies", "n_companies", min_size
     )
 
 
@@ -69,9 +107,8 @@ def same_trend_companies(
     Columns: ``companies`` (names sorted by code point), ``n_companies`` and
     ``change_<year>`` for each year.
     """
-    trends = company_trends(prices, listings, years, rounding, completeness, unambiguous)
-    return equal_value_groups(
-        trends, "name", [f"change_{y}" for y in years], "companies", "n_companies", min_size
+    return groups_from_ticker_trends(
+        ticker_trends(prices, years), listings, years, rounding, completeness, unambiguous, min_size
     )
 
 

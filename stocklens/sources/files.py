@@ -12,34 +12,55 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
-def read_delivered_lines(spark: SparkSession, path: str, numbered: bool = True) -> DataFrame:
-    """Raw lines of every file under ``path``.
+def relative_name(path: F.Column, root: str | None) -> F.Column:
+    """``path`` made relative to the folder ``root`` (any URI scheme ignored)."""
+    if not root:
+        return path
+    tail = root.split("://", 1)[-1].split(":", 1)[-1].rstrip("/") + "/"
+    pos = F.locate(tail, path)
+    return F.when(pos > 0, F.substr(path, pos + F.lit(len(tail)))).otherwise(path)
+
+
+def lines_of_whole_files(raw: DataFrame, root: str | None = None) -> DataFrame:
+    """Split whole-file text rows (``value`` plus file metadata) into numbered lines.
+
+    Works on batch and streaming DataFrames alike. A final line break does
+    not start another line; every other empty piece is an (empty) line.
+    """
+    parts = F.split(F.col("value"), "\n", -1)
+    lines = F.when(
+        F.element_at(parts, -1) == F.lit(""), F.slice(parts, 1, F.size(parts) - 1)
+    ).otherwise(parts)
+    return raw.select(
+        relative_name(F.col("_metadata.file_path"), root).alias("file_name"),
+        F.col("_metadata.file_modification_time").alias("arrived_at"),
+        F.posexplode(lines).alias("pos", "line"),
+    ).select(
+        "file_name",
+        (F.col("pos") + 1).cast("bigint").alias("line_no"),
+        "line",
+        "arrived_at",
+    )
+
+
+def read_delivered_lines(
+    spark: SparkSession, path: str, numbered: bool = True, relative: bool = False
+) -> DataFrame:
+    """Raw lines of every file under ``path`` (searched recursively).
 
     With ``numbered`` each file is read as one value and split into lines,
     which gives exact 1-based line numbers (a delivered file is one month
     of quotes, so a file fits one task). Without it, files are read as
     splittable text, which suits very large files; ``line_no`` is then NULL.
+    With ``relative`` file names are given relative to ``path``.
     """
+    root = path if relative else None
+    reader = spark.read.option("recursiveFileLookup", "true")
     if numbered:
-        raw = spark.read.option("wholetext", "true").text(path)
-        parts = F.split(F.col("value"), "\n", -1)
-        # A final line break leaves one empty piece that is not a line.
-        lines = F.when(
-            F.element_at(parts, -1) == F.lit(""), F.slice(parts, 1, F.size(parts) - 1)
-        ).otherwise(parts)
-        return raw.select(
-            F.col("_metadata.file_path").alias("file_name"),
-            F.col("_metadata.file_modification_time").alias("arrived_at"),
-            F.posexplode(lines).alias("pos", "line"),
-        ).select(
-            "file_name",
-            (F.col("pos") + 1).cast("bigint").alias("line_no"),
-            "line",
-            "arrived_at",
-        )
-    raw = spark.read.text(path)
+        return lines_of_whole_files(reader.option("wholetext", "true").text(path), root)
+    raw = reader.text(path)
     return raw.select(
-        F.col("_metadata.file_path").alias("file_name"),
+        relative_name(F.col("_metadata.file_path"), root).alias("file_name"),
         F.lit(None).cast("bigint").alias("line_no"),
         F.col("value").alias("line"),
         F.col("_metadata.file_modification_time").alias("arrived_at"),
