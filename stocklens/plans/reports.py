@@ -69,7 +69,7 @@ def read_ticker_report(spark: SparkSession, path: str) -> DataFrame:
     parsed = text.select(fields.alias("f")).filter(F.size("f") == len(RANKING_FIELDS))
 
     def field(i: int) -> F.Column:
-        return F.col("f")[i]
+        return F.get(F.col("f"), i)
 
     def optional(value: F.Column, raw: F.Column) -> tuple[F.Column, F.Column]:
         empty = raw == F.lit("")

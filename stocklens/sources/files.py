@@ -57,7 +57,7 @@ def read_delivered_lines(
     root = path if relative else None
     reader = spark.read.option("recursiveFileLookup", "true")
     if numbered:
-        return lines_of_whole_files(reader.option("wholetext", "true").text(path), root)
+        return lines_of_whole_files(reader.text(path, wholetext=True), root)
     raw = reader.text(path)
     return raw.select(
         relative_name(F.col("_metadata.file_path"), root).alias("file_name"),
