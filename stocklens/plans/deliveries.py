@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from stocklens.session import checkpoint_root
 from stocklens.sources.price_lines import parse_price_lines
 
 # Moduli below 2**31 keep per-file sums of hash residues far from bigint overflow.
@@ -68,8 +69,12 @@ def resent_price_files(lines: DataFrame) -> DataFrame:
     the earliest arrival (ties by smaller name). Each candidate is then
     confirmed line by line against its original with an exact comparison of
     ``(line, count)`` pairs, so a hash collision can never report a file as
-    resent. Only per-file and per-line rows move; no file is gathered whole.
+    resent. The candidate pairs (one row per repeated file) are checkpointed
+    so the lines are fingerprinted once, and only the lines of files in a
+    candidate pair are counted for the confirmation. Only per-file and
+    per-line rows move; no file is gathered whole.
     """
+    checkpoint_root(lines.sparkSession)
     prints = _content_fingerprints(lines)
     key = ["_n", "_h0", "_h1", "_h2"]
     originals = prints.groupBy(*key).agg(
@@ -84,10 +89,19 @@ def resent_price_files(lines: DataFrame) -> DataFrame:
             "arrived_at",
             F.col("_orig.arrived_at").alias("original_arrived_at"),
         )
+        .checkpoint()
     )
-    counts = lines.groupBy("file_name", "line").agg(F.count(F.lit(1)).alias("c"))
-    mine = candidates.select("file_name", "original_file").join(counts, "file_name")
-    theirs = candidates.select("file_name", "original_file").join(
+    involved = candidates.select("file_name").union(
+        candidates.select(F.col("original_file").alias("file_name"))
+    ).distinct()
+    counts = (
+        lines.join(involved, "file_name", "left_semi")
+        .groupBy("file_name", "line")
+        .agg(F.count(F.lit(1)).alias("c"))
+    )
+    pairs = candidates.select("file_name", "original_file")
+    mine = pairs.join(counts, "file_name")
+    theirs = pairs.join(
         counts.withColumnRenamed("file_name", "original_file").withColumnRenamed("c", "c_orig"),
         "original_file",
     )

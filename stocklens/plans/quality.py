@@ -39,10 +39,14 @@ def duplicate_quotes(prices: DataFrame) -> DataFrame:
 
     Rows are first reduced to distinct rows with their multiplicity (grouping
     treats NULLs as equal and NaN as one value), so the per-key step sees
-    each distinct version once.
+    each distinct version once. Both steps group by supersets of
+    ``(ticker, date)``, so hash-partitioning on that key once serves both:
+    one shuffle in total, and a ticker's many snapshots still spread over
+    partitions by date.
     """
     cols = prices.columns
-    distinct_rows = prices.groupBy(*cols).agg(F.count(F.lit(1)).alias("_n"))
+    keyed = prices.repartition("ticker", "date")
+    distinct_rows = keyed.groupBy(*cols).agg(F.count(F.lit(1)).alias("_n"))
     usable_close = F.when(~F.isnan("close"), F.col("close"))
     agg = distinct_rows.groupBy("ticker", "date").agg(
         F.sum("_n").alias("n_rows"),
