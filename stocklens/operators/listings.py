@@ -43,11 +43,3 @@ def unambiguous_name_pairs(listings: DataFrame) -> DataFrame:
         .filter(F.col("name") == F.col("_other"))
         .drop("_other")
     )
-
-
-def ticker_name_lists(listings: DataFrame) -> DataFrame:
-    """Per ticker: its listing rows and its distinct names sorted by code point."""
-    return listings.groupBy("ticker").agg(
-        F.count(F.lit(1)).alias("n_listings"),
-        F.array_sort(F.collect_set(F.coalesce(F.col("name"), F.lit("")))).alias("names"),
-    )

@@ -8,7 +8,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stocklens.functions.numeric import is_finite
-from stocklens.functions.parsing import is_alphanumeric
 
 DateLike = str | dt.date
 
@@ -40,8 +39,3 @@ def in_years(df: DataFrame, first_year: int, last_year: int, col: str = "date")
     Written as a date range rather than ``year(date)`` so that it pushes down.
     """
     return in_date_range(df, dt.date(first_year, 1, 1), dt.date(last_year, 12, 31), col)
-
-
-def with_alphanumeric_ticker(df: DataFrame) -> DataFrame:
-    """Rows whose ticker is only ASCII letters and digits (``BRK.B`` goes)."""
-    return df.filter(is_alphanumeric(F.col("ticker")))

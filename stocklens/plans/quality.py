@@ -16,7 +16,6 @@ from stocklens.operators.versions import current_versions
 from stocklens.plans import performance, sector_trend
 
 PRICE_FIELDS = ("open", "close", "adj_close", "low", "high")
-QUARANTINE_REASONS = ("ticker", "missing", "not_finite")
 
 
 def current_daily_quotes(prices: DataFrame) -> DataFrame:

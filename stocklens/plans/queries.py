@@ -9,6 +9,8 @@ shape.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 
 from stocklens.plans import (
@@ -24,7 +26,9 @@ from stocklens.plans import (
 )
 from stocklens.sources import listing_lines as listing_csv
 from stocklens.sources import price_lines as price_csv
-from stocklens.sources.sinks import output_root
+from stocklens.session import checkpoint_root
+from stocklens.sources.sinks import output_root, save_table
+from stocklens.streaming import upsert
 from stocklens.sources.tables import (
     read_listing_lines,
     read_price_lines,
@@ -156,8 +160,14 @@ def company_annual_change(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def current_daily_quotes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The latest recorded version of each ticker and date, with its version count."""
-    return quality.current_daily_quotes(_prices(spark, data_dir))
+    """The latest recorded version of each ticker and date, with its version count.
+
+    The feed is upserted by ticker and date into a fresh current-version
+    table under the shared checkpoint folder, and the table is returned.
+    """
+    run = f"{checkpoint_root(spark)}/current_daily_quotes-{uuid.uuid4().hex[:10]}"
+    upsert.upsert_batch(_prices(spark, data_dir), 0, f"{run}/target", f"{run}/staging")
+    return upsert.read_current_quotes(spark, f"{run}/target")
 
 
 def ticker_performance_current(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -181,8 +191,13 @@ def late_quotes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def quote_row_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Typed price rows unfit for strict analyses, with the first reason."""
-    return quality.split_quotes(_prices(spark, data_dir))[1]
+    """Typed price rows unfit for strict analyses, with the first reason.
+
+    Clean and quarantined rows are stored as tables ``stock_prices_clean``
+    and ``stock_prices_quarantine``; the quarantine table is returned.
+    """
+    quality.write_quote_split(_prices(spark, data_dir), "stock_prices_clean", "stock_prices_quarantine")
+    return spark.table("stock_prices_quarantine")
 
 
 def unlisted_tickers(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -229,8 +244,9 @@ def read_prices_fail_fast(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def price_line_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Price lines rejected by required validation, with the first failed check."""
-    return price_csv.rejected_price_lines(read_price_lines(spark, data_dir))
+    """Price lines rejected by required validation, stored as table ``price_line_quarantine``."""
+    rejected = price_csv.rejected_price_lines(read_price_lines(spark, data_dir))
+    return save_table(rejected, "price_line_quarantine", fmt="parquet")
 
 
 def read_listings(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -239,8 +255,9 @@ def read_listings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def listing_line_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Listing lines the reader rejects, with the reason."""
-    return listing_csv.rejected_listing_lines(read_listing_lines(spark, data_dir))
+    """Listing lines the reader rejects, stored as table ``listing_line_quarantine``."""
+    rejected = listing_csv.rejected_listing_lines(read_listing_lines(spark, data_dir))
+    return save_table(rejected, "listing_line_quarantine", fmt="parquet")
 
 
 def price_file_quality(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark.sql import SparkSession
 
 CHECKPOINT_CONF = "spark.checkpoint.dir"
@@ -41,11 +39,3 @@ def checkpoint_root(spark: SparkSession) -> str:
     if spark.sparkContext.getCheckpointDir() is None:
         spark.sparkContext.setCheckpointDir(root)
     return root.rstrip("/")
-
-
-def shared_path(spark: SparkSession, *parts: str, unique: bool = False) -> str:
-    """A path under the shared checkpoint folder, optionally made unique."""
-    tail = "/".join(parts)
-    if unique:
-        tail = f"{tail}-{uuid.uuid4().hex[:12]}"
-    return f"{checkpoint_root(spark)}/{tail}"

@@ -25,7 +25,6 @@ from stocklens.functions.parsing import (
 )
 
 FIELDS = ("ticker", "exchange", "name", "sector", "industry")
-LISTING_COLUMNS = ("file_name", "line_no", *FIELDS)
 
 
 def parse_listing_lines(lines: DataFrame) -> DataFrame:

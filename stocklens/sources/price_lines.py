@@ -39,7 +39,6 @@ FIELDS = ("ticker", "open", "close", "adj_close", "low", "high", "volume", "date
 PRICE_FIELDS = ("open", "close", "adj_close", "low", "high")
 QUOTE_COLUMNS = ("file_name", "line_no", *FIELDS)
 VALIDATIONS = ("required", "strict", "nullable", "fail")
-REJECT_REASONS = ("field_count", "close", "volume", "date")
 
 
 def parse_price_lines(lines: DataFrame) -> DataFrame:
