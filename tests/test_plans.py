@@ -9,10 +9,10 @@ import re
 
 import pytest
 
-from stocklens.plans import queries
+from stocklens.plans import quality, queries
 from stocklens.plans.performance import ticker_performance
 from stocklens.sources.price_lines import read_prices
-from stocklens.sources.tables import read_price_lines
+from stocklens.sources.tables import read_price_lines, read_stock_prices
 from tests.conftest import data_dir
 
 CORE = [
@@ -23,7 +23,7 @@ CORE = [
     "company_performance",
     "top_tickers_per_sector_year",
     "same_trend_companies_rolling",
-    "current_daily_quotes",
+    "current_versions",
 ]
 FORBIDDEN = ("BatchEvalPython", "ArrowEvalPython", "CartesianProduct", "BroadcastNestedLoopJoin")
 
@@ -37,12 +37,17 @@ def plan_text(df) -> str:
 
 @pytest.mark.parametrize("name", CORE)
 def test_core_plans(spark, name):
-    text = plan_text(getattr(queries, name)(spark, data_dir("sf0.001")))
+    folder = data_dir("sf0.001")
+    if name == "current_versions":
+        df = quality.current_daily_quotes(read_stock_prices(spark, folder))
+    else:
+        df = getattr(queries, name)(spark, folder)
+    text = plan_text(df)
     scans = re.findall(r"Location: InMemoryFileIndex \[[^\]]*?(stock_prices|stock_listings)\.parquet\]", text)
     assert scans.count("stock_prices") == 1, text
     for op in FORBIDDEN:
         assert op not in text
-    if name != "current_daily_quotes":
+    if name != "current_versions":
         schema = re.search(r"stock_prices\.parquet\].*?ReadSchema: struct<([^>]*)>", text, re.S).group(1)
         assert "open" not in schema and "adj_close" not in schema and "recorded_at" not in schema
 
