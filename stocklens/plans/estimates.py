@@ -31,9 +31,16 @@ def approx_distinct_tickers(
     last_year: int = LAST_YEAR,
     rsd: float = DISTINCT_RSD,
 ) -> DataFrame:
-    """Estimated number of distinct tickers with usable rows per group and year."""
-    quotes = with_year(in_years(usable_quotes(prices), first_year, last_year)).select("ticker", "year")
-    joined = attach_attribute(quotes, listings, group)
+    """Estimated number of distinct tickers with usable rows per group and year.
+
+    Daily rows are first reduced to one row per ticker and year (a partial
+    aggregate, so a ticker with a large share of the rows is collapsed
+    map-side and never meets the listing join as a hot key); the per-group
+    count is then a HyperLogLog++ sketch with bounded memory per group.
+    """
+    quotes = with_year(in_years(usable_quotes(prices), first_year, last_year))
+    ticker_years = quotes.select("ticker", "year").distinct()
+    joined = attach_attribute(ticker_years, listings, group)
     return joined.groupBy(group, "year").agg(
         F.approx_count_distinct("ticker", rsd).cast("double").alias("n_tickers_approx")
     )
