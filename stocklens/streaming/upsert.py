@@ -56,6 +56,23 @@ def _existing(spark: SparkSession, path: str) -> DataFrame | None:
         return None
 
 
+def _by_month(df: DataFrame) -> DataFrame:
+    # Range-partitioning on (month, ticker) gives each task a contiguous run
+    # of months, so a partitioned write makes about one file per task and
+    # month instead of one per task for every month, and a busy month is
+    # still split across tasks by ticker.
+    return df.withColumn("month", F.trunc("date", "month")).repartitionByRange("month", "ticker")
+
+
+def _replace_months(df: DataFrame, target_path: str) -> None:
+    (
+        df.write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy("month")
+        .parquet(target_path)
+    )
+
+
 def upsert_batch(batch: DataFrame, batch_id: int, target_path: str, staging_root: str) -> None:
     """Merge one batch of raw rows into the target table (see module notes)."""
     spark = batch.sparkSession
@@ -68,14 +85,8 @@ def upsert_batch(batch: DataFrame, batch_id: int, target_path: str, staging_root
             months = batch.select(F.trunc("date", "month").alias("month")).distinct()
             touched = current.join(months, "month", "left_semi").drop("month")
             merged = merge_versions(touched, batch)
-        merged.withColumn("month", F.trunc("date", "month")).write.mode("overwrite").parquet(staged)
-    (
-        spark.read.parquet(staged)
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("month")
-        .parquet(target_path)
-    )
+        _by_month(merged).write.mode("overwrite").parquet(staged)
+    _replace_months(spark.read.parquet(staged), target_path)
 
 
 def start_current_quotes(
