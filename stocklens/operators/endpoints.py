@@ -35,7 +35,18 @@ def with_year(df: DataFrame, col: str = "date") -> DataFrame:
     return df.withColumn("year", F.year(col).cast("int"))
 
 
-def quote_summary(quotes: DataFrame, keys: Sequence[str]) -> DataFrame:
+def _endpoint_aggregates(assume_unique: bool) -> list[Column]:
+    if assume_unique:
+        # With one row per group and date, the close on the first and last
+        # date is an arg-min / arg-max over the date, which Spark can keep in
+        # a hash aggregation buffer.
+        first = F.struct(F.min("date").alias("date"), F.min_by("close", "date").alias("close"))
+        last = F.struct(F.max("date").alias("date"), F.max_by("close", "date").alias("close"))
+        return [first.alias("_first"), last.alias("_last")]
+    return [F.min(_endpoint_struct()).alias("_first"), F.max(_endpoint_struct()).alias("_last")]
+
+
+def quote_summary(quotes: DataFrame, keys: Sequence[str], assume_unique: bool = False) -> DataFrame:
     """Per group of ``keys``: endpoints, change, close range, volume and totals.
 
     Output columns: the keys, ``first_date``, ``first_close``, ``last_date``,
@@ -43,11 +54,12 @@ def quote_summary(quotes: DataFrame, keys: Sequence[str]) -> DataFrame:
     is 0), ``min_close``, ``max_close``, ``avg_volume``, ``volume_sum``,
     ``close_sum``, ``close_sum_exact`` (the same total as an exact decimal)
     and ``n_rows``. Unused columns are pruned by the optimizer,
-    so callers select what they need.
+    so callers select what they need. Pass ``assume_unique`` only when each
+    group has at most one row per date (for example after reducing a feed to
+    current versions): the endpoints then come from a hash aggregation.
     """
     agg = quotes.groupBy(*keys).agg(
-        F.min(_endpoint_struct()).alias("_first"),
-        F.max(_endpoint_struct()).alias("_last"),
+        *_endpoint_aggregates(assume_unique),
         F.min("close").alias("min_close"),
         F.max("close").alias("max_close"),
         F.avg("volume").alias("avg_volume"),

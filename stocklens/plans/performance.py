@@ -26,6 +26,7 @@ def ticker_performance(
     start: DateLike = PERIOD_START,
     end: DateLike = PERIOD_END,
     rounding: str = "trunc",
+    assume_unique: bool = False,
 ) -> DataFrame:
     """Rank tickers by whole-percent change over ``start``..``end``.
 
@@ -35,10 +36,11 @@ def ticker_performance(
     down (``floor``), NULL when the first close is 0. Also returns the close
     range and mean daily volume. Sorted by change descending with NULLs
     last, then ticker; Spark range-partitions the sort, so no single task
-    holds the whole ranking.
+    holds the whole ranking. ``assume_unique`` promises one row per ticker
+    and date and selects the hash-aggregated endpoint form.
     """
     quotes = in_date_range(usable_quotes(prices), start, end)
-    summary = quote_summary(quotes, ["ticker"])
+    summary = quote_summary(quotes, ["ticker"], assume_unique)
     return summary.select(
         "ticker",
         whole_pct(F.col("change_pct"), rounding).alias("change_pct"),

@@ -24,8 +24,12 @@ def current_daily_quotes(prices: DataFrame) -> DataFrame:
 
 
 def ticker_performance_current(prices: DataFrame, **kw) -> DataFrame:
-    """Ticker ranking computed on the current version of each ticker and date."""
-    return performance.ticker_performance(current_versions(prices), **kw)
+    """Ticker ranking computed on the current version of each ticker and date.
+
+    Current versions are unique per ticker and date, so the ranking uses the
+    hash-aggregated endpoint form.
+    """
+    return performance.ticker_performance(current_versions(prices), assume_unique=True, **kw)
 
 
 def sector_yearly_trend_current(prices: DataFrame, listings: DataFrame, **kw) -> DataFrame:

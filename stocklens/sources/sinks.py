@@ -34,6 +34,15 @@ def save_table(df: DataFrame, table: str, path: str | None = None, fmt: str = "c
     return df.sparkSession.table(table)
 
 
+def stage_view(df: DataFrame, name: str) -> DataFrame:
+    """Name an intermediate result for later SQL in the session and return it.
+
+    The view is lazy: it stores the plan, not the rows.
+    """
+    df.createOrReplaceTempView(name)
+    return df.sparkSession.table(name)
+
+
 def write_text(lines: DataFrame, path: str, single_file: bool = False, column: str = "line") -> None:
     """Write one text line per row to part files under ``path``, replacing them.
 
