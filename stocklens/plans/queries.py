@@ -27,7 +27,7 @@ from stocklens.plans import (
 from stocklens.sources import listing_lines as listing_csv
 from stocklens.sources import price_lines as price_csv
 from stocklens.session import checkpoint_root
-from stocklens.sources.sinks import output_root, save_table
+from stocklens.sources.sinks import output_root, save_table, write_text
 from stocklens.streaming import upsert
 from stocklens.sources.tables import (
     read_listing_lines,
@@ -98,6 +98,11 @@ def industry_yearly_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     return sector_trend.industry_yearly_trend(_prices(spark, data_dir), _listings(spark, data_dir))
 
 
+def company_yearly_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The sector trend computed per company name, over all its share classes."""
+    return sector_trend.company_yearly_trend(_prices(spark, data_dir), _listings(spark, data_dir))
+
+
 def exchange_yearly_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """The sector trend computed per exchange."""
     return sector_trend.exchange_yearly_trend(_prices(spark, data_dir), _listings(spark, data_dir))
@@ -339,6 +344,13 @@ def ticker_performance_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.write_ticker_report(ranking, _report_path(spark, "ticker_performance_report"))
 
 
+def ticker_performance_report_keyed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ranking as numbered ``ticker<TAB>values`` lines written as one file."""
+    lines = reports.ticker_keyed_lines(performance.ticker_performance(_prices(spark, data_dir)))
+    write_text(lines.orderBy("line_no"), _report_path(spark, "ticker_performance_report_keyed"), True)
+    return lines
+
+
 def reload_ticker_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the ranking report, then read it back into typed rows."""
     path = _report_path(spark, "reload_ticker_report")

@@ -87,6 +87,24 @@ def read_ticker_report(spark: SparkSession, path: str) -> DataFrame:
     )
 
 
+def ticker_keyed_lines(ranking: DataFrame) -> DataFrame:
+    """Numbered ``ticker<TAB>change,min_close,max_close,avg_volume`` lines in rank order.
+
+    Doubles use the same shortest plain decimals as the CSV ranking report;
+    NULL is an empty field.
+    """
+    value = csv_line(
+        [
+            F.col("change_pct").cast("string"),
+            plain_double(F.col("min_close")),
+            plain_double(F.col("max_close")),
+            plain_double(F.col("avg_volume")),
+        ]
+    )
+    numbered = number_sorted_rows(ranking, ranking_order())
+    return numbered.select("line_no", F.concat(F.col("ticker"), F.lit("\t"), value).alias("line"))
+
+
 def sector_trend_keyed_lines(trend: DataFrame, group: str = "sector") -> DataFrame:
     """``group,year<TAB>volume,change,close`` lines with two-decimal means."""
     key = F.concat_ws(",", F.col(group), F.col("year").cast("string"))

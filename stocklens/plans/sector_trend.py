@@ -82,3 +82,8 @@ def industry_yearly_trend(prices: DataFrame, listings: DataFrame, **kw) -> DataF
 def exchange_yearly_trend(prices: DataFrame, listings: DataFrame, **kw) -> DataFrame:
     """``group_yearly_trend`` by exchange."""
     return group_yearly_trend(prices, listings, "exchange", **kw)
+
+
+def company_yearly_trend(prices: DataFrame, listings: DataFrame, **kw) -> DataFrame:
+    """``group_yearly_trend`` by company name, pooling a company's share classes."""
+    return group_yearly_trend(prices, listings, "name", **kw)

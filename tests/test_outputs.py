@@ -52,6 +52,12 @@ def test_ranking_report_quotes_only_when_needed(spark, scratch_dir):
     assert any(line.startswith("Z,,0.0,") for line in lines)
 
 
+def test_keyed_ranking_lines(spark):
+    lines = [r.line for r in reports.ticker_keyed_lines(ticker_performance(golden_prices(spark))).orderBy("line_no").collect()]
+    assert lines[0] == "AAA\t250,8.0,32.0,400.0"
+    assert lines[-1] == "ORF\t-50,5.0,10.0,5.0"
+
+
 def test_reload_drops_lines_that_do_not_parse(spark, scratch_dir):
     path = os.path.join(scratch_dir, "hand")
     os.makedirs(path)
