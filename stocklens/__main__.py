@@ -89,9 +89,12 @@ def _parser() -> argparse.ArgumentParser:
     return p
 
 
-def main(argv: list[str] | None = None) -> None:
+def main(argv: list[str] | None = None, spark=None) -> None:
+    """Run one command. With ``spark`` given, that session is used and left running."""
     args = _parser().parse_args(argv)
-    spark = build_session(f"stocklens-{args.command}", args.master)
+    own_session = spark is None
+    if own_session:
+        spark = build_session(f"stocklens-{args.command}", args.master)
     cmd = args.command
     if cmd == "ticker-performance":
         lines = read_delivered_lines(spark, args.prices, numbered=False)
@@ -131,7 +134,8 @@ def main(argv: list[str] | None = None) -> None:
             queries = (upsert.start_current_quotes(rows, args.target, args.staging, args.checkpoint, **trigger),)
         for q in queries:
             q.awaitTermination()
-    spark.stop()
+    if own_session:
+        spark.stop()
 
 
 if __name__ == "__main__":
