@@ -31,7 +31,8 @@ def number_text_value(s: Column) -> Column:
     removes it. Split in two so that a plan can compute the cast once and
     then refer to it.
     """
-    return F.when(s.rlike(NUMBER_PATTERN), strip_blanks(s).try_cast("double"))
+    # The cast trims the blanks the pattern allows around the number.
+    return F.when(s.rlike(NUMBER_PATTERN), s.try_cast("double"))
 
 
 def finite_or_null(v: Column) -> Column:
@@ -46,7 +47,7 @@ def parse_number(s: Column) -> Column:
 
 def parse_integer(s: Column) -> Column:
     """A bigint, or NULL when ``s`` is not a whole number that fits."""
-    return F.when(s.rlike(INTEGER_PATTERN), strip_blanks(s).try_cast("bigint"))
+    return F.when(s.rlike(INTEGER_PATTERN), s.try_cast("bigint"))
 
 
 def parse_date(s: Column) -> Column:
@@ -76,12 +77,10 @@ def parsed_once(df, columns):
 
 def strip_line_ends(line: Column) -> Column:
     """Remove one leading byte-order mark (U+FEFF) and one trailing carriage return."""
-    return F.regexp_replace(F.regexp_replace(line, "^\\x{FEFF}", ""), "\\r\\z", "")
-
-
-def strip_blanks(s: Column) -> Column:
-    """Remove white space around a field."""
-    return F.regexp_replace(s, r"^\s+|\s+$", "")
+    no_bom = F.when(line.startswith("\ufeff"), F.substr(line, F.lit(2))).otherwise(line)
+    return F.when(
+        no_bom.endswith("\r"), F.substr(no_bom, F.lit(1), F.length(no_bom) - 1)
+    ).otherwise(no_bom)
 
 
 # One quoted-CSV field: quoted (inner quotes doubled), unquoted, or empty.

@@ -19,7 +19,7 @@ def price_file_quality(lines: DataFrame) -> DataFrame:
     under strict validation; ``n_rejected = n_lines - n_header - n_valid``.
     One pass over the parsed lines, one aggregation by file.
     """
-    parsed = parse_price_lines(lines)
+    parsed = parse_price_lines(lines, ("is_header", "reason", "strict_ok", "date"))
     valid = ~F.col("is_header") & F.col("reason").isNull()
     valid_date = F.when(valid, F.col("date"))
     agg = parsed.groupBy("file_name").agg(

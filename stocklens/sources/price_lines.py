@@ -41,7 +41,7 @@ QUOTE_COLUMNS = ("file_name", "line_no", *FIELDS)
 VALIDATIONS = ("required", "strict", "nullable", "fail")
 
 
-def parse_price_lines(lines: DataFrame) -> DataFrame:
+def parse_price_lines(lines: DataFrame, outputs: tuple[str, ...] | None = None) -> DataFrame:
     """Add raw fields, typed values and checks to each line.
 
     Adds ``_text`` (line without BOM and final CR), ``is_header``,
@@ -50,7 +50,9 @@ def parse_price_lines(lines: DataFrame) -> DataFrame:
     The work is laid out as successive projections that refer to earlier
     results by name, so each field is split, matched and cast exactly once
     and the generated code stays compact; the results leave through
-    ``parsed_once`` so later filters do not repeat the parse.
+    ``parsed_once`` so later filters do not repeat the parse. ``outputs``
+    names the parsed columns the caller needs (all by default); checks that
+    no output depends on are never computed.
     """
     staged = lines.withColumn("_text", strip_line_ends(F.col("line")))
     staged = staged.withColumn("_fields", F.split("_text", ",", -1))
@@ -84,7 +86,8 @@ def parse_price_lines(lines: DataFrame) -> DataFrame:
         strict_ok = strict_ok & F.col(name).isNotNull()
     internal = [f"_raw_{n}" for n in FIELDS] + [f"_num_{n}" for n in PRICE_FIELDS] + ["_fields", "_n"]
     checked = staged.select("*", reason.alias("reason"), strict_ok.alias("strict_ok")).drop(*internal)
-    return parsed_once(checked, [*FIELDS, "is_header", "reason", "strict_ok", "_text"])
+    wanted = outputs or (*FIELDS, "is_header", "reason", "strict_ok", "_text")
+    return parsed_once(checked, list(wanted))
 
 
 def read_prices(lines: DataFrame, validation: str = "required", keep: tuple[str, ...] = ()) -> DataFrame:
@@ -95,7 +98,13 @@ def read_prices(lines: DataFrame, validation: str = "required", keep: tuple[str,
     """
     if validation not in VALIDATIONS:
         raise ValueError(f"validation must be one of {VALIDATIONS}")
-    parsed = parse_price_lines(lines)
+    needs = {
+        "required": ("is_header", "reason"),
+        "strict": ("strict_ok",),
+        "nullable": ("is_header", "_text"),
+        "fail": ("is_header", "reason"),
+    }[validation]
+    parsed = parse_price_lines(lines, (*FIELDS, *needs))
     out = [*QUOTE_COLUMNS, *keep]
     if validation == "required":
         return parsed.filter(~F.col("is_header") & F.col("reason").isNull()).select(*out)
@@ -131,5 +140,5 @@ def rejected_price_lines(lines: DataFrame) -> DataFrame:
     Together with ``read_prices(lines, "required")`` it covers every
     non-header line exactly once.
     """
-    parsed = parse_price_lines(lines)
+    parsed = parse_price_lines(lines, ("reason",))
     return parsed.filter(F.col("reason").isNotNull()).select("file_name", "line_no", "line", "reason")

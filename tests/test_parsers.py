@@ -36,6 +36,7 @@ DIRTY = [
     ("", False, False, "field_count"),
     ("ok,1,2,2,1,2,100,2016-01-04", True, True, None),
     ("X16,1,2,2,1,2,100,2016-1-4", False, False, "date"),
+    ("X17,1,\t2.5\t,2,1,2,\t100 ,2016-01-04", True, True, None),
 ]
 
 
@@ -73,6 +74,8 @@ def test_required_keeps_unparsable_optional_prices_as_null(dirty_lines):
 def test_blanks_around_numbers_are_ignored(dirty_lines):
     row = read_prices(dirty_lines, "strict").filter("line_no = 16").first()
     assert row.close == 25.0 and row.volume == 100
+    row = read_prices(dirty_lines, "strict").filter("line_no = 22").first()
+    assert row.close == 2.5 and row.volume == 100
 
 
 def test_nullable_keeps_every_data_line(dirty_lines):
