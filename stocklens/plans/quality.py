@@ -14,6 +14,7 @@ from stocklens.functions.numeric import is_finite
 from stocklens.functions.parsing import is_alphanumeric
 from stocklens.operators.versions import current_versions
 from stocklens.plans import performance, sector_trend
+from stocklens.sources.sinks import save_table
 
 PRICE_FIELDS = ("open", "close", "adj_close", "low", "high")
 
@@ -102,8 +103,8 @@ def split_quotes(prices: DataFrame) -> tuple[DataFrame, DataFrame]:
 def write_quote_split(prices: DataFrame, clean_table: str, quarantine_table: str) -> None:
     """Store clean and quarantined rows as two catalog tables, replacing both."""
     clean, quarantined = split_quotes(prices)
-    clean.write.mode("overwrite").saveAsTable(clean_table)
-    quarantined.write.mode("overwrite").saveAsTable(quarantine_table)
+    save_table(clean, clean_table, fmt="parquet")
+    save_table(quarantined, quarantine_table, fmt="parquet")
 
 
 def unlisted_tickers(prices: DataFrame, listings: DataFrame) -> DataFrame:

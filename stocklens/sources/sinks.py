@@ -21,15 +21,17 @@ CSV_OPTIONS = {
 def save_table(df: DataFrame, table: str, path: str | None = None, fmt: str = "csv") -> DataFrame:
     """Create or replace catalog table ``table`` from ``df`` and return its rows.
 
-    With ``path`` the table's files live there (an external table);
-    otherwise in the session's warehouse. The returned DataFrame reads the
-    stored table, so it shows exactly what was written.
+    The table's files live at ``path``, by default the table's folder in the
+    session's warehouse. Giving the location explicitly keeps a rerun from a
+    new session working: the new session's catalog may not know the table
+    yet while its folder still holds the previous result, which Spark would
+    refuse to overwrite for a table without a stated location. The returned
+    DataFrame reads the stored table, so it shows exactly what was written.
     """
-    writer = df.write.format(fmt).mode("overwrite")
+    location = path or f"{output_root(df.sparkSession)}/{table}"
+    writer = df.write.format(fmt).mode("overwrite").option("path", location)
     if fmt == "csv":
         writer = writer.options(**CSV_OPTIONS)
-    if path:
-        writer = writer.option("path", path)
     writer.saveAsTable(table)
     return df.sparkSession.table(table)
 

@@ -123,3 +123,12 @@ def test_reading_delivered_files_keeps_line_numbers(spark, scratch_dir):
         ("eod/quotes.csv", 3, "\r"),
         ("eod/quotes.csv", 4, "B,2\r"),
     ]
+
+
+def test_rerun_replaces_a_result_the_catalog_no_longer_knows(spark):
+    from stocklens.sources.sinks import save_table
+
+    save_table(spark.range(5), "t_rerun")
+    spark.sql("DROP TABLE t_rerun")
+    again = save_table(spark.range(3), "t_rerun")
+    assert sorted(r.id for r in again.collect()) == [0, 1, 2]
