@@ -19,8 +19,10 @@ from stocklens.plans.sector_trend import ticker_year_totals
 
 # Relative standard deviation of the distinct-count sketch (2% -> a 10% miss is 5 sigma).
 DISTINCT_RSD = 0.02
-# Quantile summary accuracy: rank error at most n / accuracy.
-QUANTILE_ACCURACY = 10_000
+# Quantile summary accuracy: rank error at most n / accuracy, here 0.5% of a
+# group's values, half the 1% allowed. The summary's size grows with the
+# accuracy, and there is one per ticker, so it is kept no finer than needed.
+QUANTILE_ACCURACY = 200
 
 
 def approx_distinct_tickers(
