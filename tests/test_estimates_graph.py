@@ -12,7 +12,7 @@ from stocklens.plans.shared_trend import company_trends
 from stocklens.sources.tables import read_stock_listings, read_stock_prices
 from tests.conftest import data_dir, duck_rows
 
-SCALES = ["sf0.01", "odd"]
+SCALES = ["sf0.01", "sf0.1", "odd"]
 
 
 @pytest.mark.parametrize("scale", SCALES)
