@@ -2,9 +2,6 @@
 
 from __future__ import annotations
 
-import re
-import unicodedata
-
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -142,17 +139,20 @@ def ambiguous_listings(listings: DataFrame) -> DataFrame:
     )
 
 
-_BLANKS = re.compile(r"[ \t\n\r\f\v]+")
-
+@F.pandas_udf(StringType())
+def _name_key(names: pd.Series) -> pd.Series:
+    # NFC form, inner runs of blanks made one space, outer blanks trimmed,
+    # lower case. Kept free of references to this package so that executors
+    # can run it without the package installed.
+    import re
+    import unicodedata
 
-def name_key_text(name: str) -> str:
-    """NFC form, outer blanks trimmed, inner runs of blanks made one space, lower case."""
-    return _BLANKS.sub(" ", unicodedata.normalize("NFC", name)).strip(" ").lower()
+    blanks = re.compile(r"[ \t\n\r\f\v]+")
 
+    def key(name):
+        return None if name is None else blanks.sub(" ", unicodedata.normalize("NFC", name)).strip(" ").lower()
 
-@F.pandas_udf(StringType())
-def _name_key(names: pd.Series) -> pd.Series:
-    return names.map(lambda s: None if s is None else name_key_text(s))
+    return names.map(key)
 
 
 def near_duplicate_company_names(listings: DataFrame) -> DataFrame:
