@@ -2,7 +2,8 @@
 
 Examples::
 
-    spark-submit -m stocklens ticker-performance --prices s3a://feed/eod --output s3a://out/ranking
+    spark-submit --py-files stocklens.zip stocklens/__main__.py ticker-performance \
+        --prices s3a://feed/eod --output s3a://out/ranking
     python -m stocklens sector-trend --prices /data/eod --listings /data/listings --output /out/sectors
     python -m stocklens same-trend --prices /data/eod --listings /data/listings --output /out/groups --strict
     python -m stocklens ingest --landing /data/eod --rows /tables/quotes --quarantine /tables/bad \
