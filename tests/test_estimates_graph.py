@@ -136,3 +136,32 @@ def test_clusters_cover_every_company_once(spark):
     rows = trend_graph.trend_clusters(prices, listings, k=4).collect()
     assert sorted(r.name for r in rows) == sorted(names)
     assert all(0 <= r.cluster < 4 and r.distance >= 0 for r in rows)
+
+
+def test_clusters_recover_planted_trend_groups(spark):
+    # Made-up companies: three groups of trends around well-separated centres.
+    import datetime as dt
+    import random
+
+    rng = random.Random(5)
+    centres = {"up": (40, 35, 30), "flat": (0, 1, -1), "down": (-30, -25, -35)}
+    prices, listings = [], []
+    for group, centre in centres.items():
+        for i in range(12):
+            ticker, name = f"{group[:2].upper()}{i}", f"{group} co {i}"
+            listings.append((ticker, "NYSE", name, "TECH", "SOFTWARE"))
+            for year, c in zip((2016, 2017, 2018), centre):
+                change = c + rng.uniform(-2, 2)
+                prices.append((ticker, 100.0, dt.date(year, 1, 4)))
+                prices.append((ticker, 100.0 * (1 + change / 100), dt.date(year, 12, 28)))
+    p = spark.createDataFrame(
+        [(t, c, c, c, c, c, 10, d) for t, c, d in prices],
+        "ticker string, open double, close double, adj_close double, low double, high double, volume bigint, date date",
+    )
+    lst = spark.createDataFrame(listings, "ticker string, exchange string, name string, sector string, industry string")
+    rows = trend_graph.trend_clusters(p, lst, k=3).collect()
+    by_group = defaultdict(set)
+    for r in rows:
+        by_group[r.name.split(" ")[0]].add(r.cluster)
+    assert all(len(c) == 1 for c in by_group.values())
+    assert len({next(iter(c)) for c in by_group.values()}) == 3
