@@ -12,6 +12,9 @@ def build_session(app_name: str = "stocklens", master: str | None = None) -> Spa
 
     Cluster settings (executors, shuffle partitions, checkpoint folder) come
     from ``spark-submit``; ``master`` is only for running on one machine.
+    Streaming state lives in RocksDB, which keeps large state on local disk
+    rather than on the executor heap, with changelog checkpointing so each
+    batch uploads only its changes.
     """
     builder = (
         SparkSession.builder.appName(app_name)
@@ -20,6 +23,11 @@ def build_session(app_name: str = "stocklens", master: str | None = None) -> Spa
         .config("spark.sql.adaptive.coalescePartitions.enabled", "true")
         .config("spark.sql.adaptive.skewJoin.enabled", "true")
         .config("spark.sql.session.timeZone", "UTC")
+        .config(
+            "spark.sql.streaming.stateStore.providerClass",
+            "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+        )
+        .config("spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled", "true")
     )
     if master:
         builder = builder.master(master)
