@@ -60,21 +60,6 @@ def is_alphanumeric(s: Column) -> Column:
     return F.coalesce(s.rlike(ALPHANUMERIC_PATTERN), F.lit(False))
 
 
-def parsed_once(df, columns):
-    """Hand ``columns`` on as the output of a one-row generator.
-
-    Catalyst pushes filters down through projections by substituting each
-    column's defining expression, so a filter on a parsed value would repeat
-    the whole parse (split, regex, cast) in the scan's filter, once per
-    reference. Filters on a generator's output are never pushed below it,
-    so routing the parsed values through ``inline(array(struct(...)))``
-    keeps every value computed exactly once, however many later filters
-    (validity, date range, finiteness) refer to it.
-    """
-    others = [c for c in df.columns if c not in set(columns)]
-    return df.select(*others, F.inline(F.array(F.struct(*[F.col(c) for c in columns]))))
-
-
 def strip_line_ends(line: Column) -> Column:
     """Remove one leading byte-order mark (U+FEFF) and one trailing carriage return."""
     no_bom = F.when(line.startswith("\ufeff"), F.substr(line, F.lit(2))).otherwise(line)
@@ -84,7 +69,9 @@ def strip_line_ends(line: Column) -> Column:
 
 
 # One quoted-CSV field: quoted (inner quotes doubled), unquoted, or empty.
-CSV_FIELD = r'(?:"(?:[^"]|"")*"|[^,"][^,]*|)'
+# The quoted part is written as an unrolled loop so that Java's regex engine
+# scans long fields iteratively instead of recursing once per character.
+CSV_FIELD = r'(?:"[^"]*(?:""[^"]*)*"|[^,"][^,]*|)'
 # A whole line made only of well-formed quoted-CSV fields.
 CSV_LINE = rf"^{CSV_FIELD}(?:,{CSV_FIELD})*$"
 
@@ -114,4 +101,4 @@ def split_quoted_csv(text: Column) -> Column:
 
 def first_csv_field(text: Column) -> Column:
     """The first field of a quoted-CSV line, unquoted, even if the line is malformed."""
-    return unquote_csv_field(F.regexp_extract(text, r'^("(?:[^"]|"")*"|[^,]*)', 1))
+    return unquote_csv_field(F.regexp_extract(text, r'^("[^"]*(?:""[^"]*)*"|[^,]*)', 1))

@@ -19,10 +19,10 @@ from pyspark.sql import functions as F
 from stocklens.functions.parsing import (
     first_csv_field,
     is_well_formed_csv,
-    parsed_once,
     split_quoted_csv,
     strip_line_ends,
 )
+from stocklens.operators.projection import parsed_once
 
 FIELDS = ("ticker", "exchange", "name", "sector", "industry")
 

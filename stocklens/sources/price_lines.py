@@ -31,9 +31,9 @@ from stocklens.functions.parsing import (
     number_text_value,
     parse_date,
     parse_integer,
-    parsed_once,
     strip_line_ends,
 )
+from stocklens.operators.projection import parsed_once
 
 FIELDS = ("ticker", "open", "close", "adj_close", "low", "high", "volume", "date")
 PRICE_FIELDS = ("open", "close", "adj_close", "low", "high")

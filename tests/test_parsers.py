@@ -140,3 +140,12 @@ def test_listing_reader(spark):
             assert kept[n] == expected
         else:
             assert rejected[n] == expected
+
+
+def test_very_long_quoted_field(spark):
+    # A made-up listing whose quoted industry runs to 200,000 characters.
+    long_text = ("ab, c" * 40_000).replace('"', "")
+    line = f'ZZZ,NYSE,Long Co,FIN,"{long_text}"'
+    lines = spark.createDataFrame([("l.csv", 1, line)], LINE_SCHEMA)
+    row = read_listings(lines).first()
+    assert row.industry == long_text
