@@ -15,13 +15,14 @@ from pyspark.sql import functions as F
 from stocklens.functions.numeric import is_finite
 
 # A decimal or scientific number with an optional sign, blanks around it allowed.
-NUMBER_PATTERN = r"^\s*[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?\s*$"
+NUMBER_PATTERN = r"^\s*[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?\s*\z"
 # A whole number with an optional sign, blanks around it allowed.
-INTEGER_PATTERN = r"^\s*[+-]?\d+\s*$"
+INTEGER_PATTERN = r"^\s*[+-]?\d+\s*\z"
 # A date written yyyy-MM-dd.
-DATE_PATTERN = r"^\d{4}-\d{2}-\d{2}$"
-# A ticker made only of ASCII letters and digits.
-ALPHANUMERIC_PATTERN = r"^[A-Za-z0-9]+$"
+DATE_PATTERN = r"^\d{4}-\d{2}-\d{2}\z"
+# A ticker made only of ASCII letters and digits. Patterns end in \z, not $,
+# because Java's $ also matches before a final carriage return.
+ALPHANUMERIC_PATTERN = r"^[A-Za-z0-9]+\z"
 
 
 def number_text_value(s: Column) -> Column:
@@ -73,12 +74,12 @@ def strip_line_ends(line: Column) -> Column:
 # scans long fields iteratively instead of recursing once per character.
 CSV_FIELD = r'(?:"[^"]*(?:""[^"]*)*"|[^,"][^,]*|)'
 # A whole line made only of well-formed quoted-CSV fields.
-CSV_LINE = rf"^{CSV_FIELD}(?:,{CSV_FIELD})*$"
+CSV_LINE = rf"^{CSV_FIELD}(?:,{CSV_FIELD})*\z"
 
 
 def unquote_csv_field(field: Column) -> Column:
     """Remove the enclosing quotes of a quoted field and undouble inner quotes."""
-    inner = F.regexp_replace(F.regexp_extract(field, r'^"(.*)"$', 1), '""', '"')
+    inner = F.regexp_replace(F.regexp_extract(field, r'(?s)^"(.*)"\z', 1), '""', '"')
     return F.when(field.startswith('"'), inner).otherwise(field)
 
 

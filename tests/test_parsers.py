@@ -37,6 +37,8 @@ DIRTY = [
     ("ok,1,2,2,1,2,100,2016-01-04", True, True, None),
     ("X16,1,2,2,1,2,100,2016-1-4", False, False, "date"),
     ("X17,1,\t2.5\t,2,1,2,\t100 ,2016-01-04", True, True, None),
+    ("X18\r,1,2,2,1,2,100,2016-01-04", False, True, None),
+    ("X19,1,2,2,1,2,100,2016-01-04\r\r", False, False, "date"),
 ]
 
 
