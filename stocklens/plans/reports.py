@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from stocklens.functions.numeric import fixed_2
 from stocklens.functions.parsing import (
     is_well_formed_csv,
+    parse_date,
     parse_integer,
     parse_number,
     split_quoted_csv,
@@ -23,9 +24,6 @@ from stocklens.functions.text import csv_field, csv_line, join_names, plain_doub
 from stocklens.operators.numbering import number_sorted_rows
 from stocklens.sources.sinks import read_text, write_text
 
-RANKING_FIELDS = ("ticker", "change_pct", "min_close", "max_close", "avg_volume")
-
-
 def ranking_order() -> tuple[F.Column, F.Column]:
     """Change descending with NULLs last, then ticker: the order of a ranking."""
     return F.col("change_pct").desc_nulls_last(), F.col("ticker").asc()
@@ -58,33 +56,38 @@ def write_ticker_report(ranking: DataFrame, path: str, single_file: bool = False
     return lines
 
 
-def read_ticker_report(spark: SparkSession, path: str) -> DataFrame:
-    """Parse stored ranking lines back into typed rows.
+def read_result(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """Parse stored comma-delimited result lines back into typed rows.
 
-    Lines with the wrong number of fields or an unparsable number are
-    dropped; empty fields read as NULL. Doubles read back bit for bit.
+    ``schema`` is a DDL string of ``string``, ``bigint``, ``double`` and
+    ``date`` columns. Quoted fields are unquoted and empty fields read as
+    NULL; a line with the wrong number of fields or a value that does not
+    parse as its column's type is dropped. Doubles read back bit for bit.
     """
+    columns = [c.strip().split() for c in schema.split(",")]
     text = read_text(spark, path).select(F.col("line"))
     fields = F.when(is_well_formed_csv(F.col("line")), split_quoted_csv(F.col("line")))
-    parsed = text.select(fields.alias("f")).filter(F.size("f") == len(RANKING_FIELDS))
+    parsed = text.select(fields.alias("f")).filter(F.size("f") == len(columns))
+    parsers = {"bigint": parse_integer, "double": parse_number, "date": parse_date}
+    values, ok = [], F.lit(True)
+    for i, (name, kind) in enumerate(columns):
+        raw = F.get(F.col("f"), i)
+        if kind == "string":
+            values.append(raw.alias(name))
+            continue
+        value = parsers[kind](raw)
+        empty = raw == F.lit("")
+        ok = ok & (empty | value.isNotNull())
+        values.append(F.when(empty, F.lit(None)).otherwise(value).cast(kind).alias(name))
+    return parsed.filter(ok).select(*values)
 
-    def field(i: int) -> F.Column:
-        return F.get(F.col("f"), i)
 
-    def optional(value: F.Column, raw: F.Column) -> tuple[F.Column, F.Column]:
-        empty = raw == F.lit("")
-        return F.when(empty, F.lit(None)).otherwise(value), empty | value.isNotNull()
-
-    change, change_ok = optional(parse_integer(field(1)), field(1))
-    doubles = [optional(parse_number(field(i)), field(i)) for i in (2, 3, 4)]
-    ok = change_ok
-    for _, good in doubles:
-        ok = ok & good
-    return parsed.filter(ok).select(
-        field(0).alias("ticker"),
-        change.cast("bigint").alias("change_pct"),
-        *[v.cast("double").alias(n) for (v, _), n in zip(doubles, RANKING_FIELDS[2:])],
-    )
+RANKING_SCHEMA = "ticker string, change_pct bigint, min_close double, max_close double, avg_volume double"
+
+
+def read_ticker_report(spark: SparkSession, path: str) -> DataFrame:
+    """Parse stored ranking lines back into typed rows (see ``read_result``)."""
+    return read_result(spark, path, RANKING_SCHEMA)
 
 
 def ticker_keyed_lines(ranking: DataFrame) -> DataFrame:

@@ -13,7 +13,7 @@ JVM built-ins with no Python.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stocklens.functions.parsing import (
@@ -23,6 +23,7 @@ from stocklens.functions.parsing import (
     strip_line_ends,
 )
 from stocklens.operators.projection import parsed_once
+from stocklens.sources.files import read_delivered_lines
 
 FIELDS = ("ticker", "exchange", "name", "sector", "industry")
 
@@ -63,3 +64,8 @@ def rejected_listing_lines(lines: DataFrame) -> DataFrame:
     """Every non-header listing line the reader rejects, with its reason."""
     parsed = parse_listing_lines(lines)
     return parsed.filter(F.col("reason").isNotNull()).select("file_name", "line_no", "line", "reason")
+
+
+def read_listing_files(spark: SparkSession, path: str) -> DataFrame:
+    """Listing rows from the delivered listing CSV files under ``path``."""
+    return read_listings(read_delivered_lines(spark, path))

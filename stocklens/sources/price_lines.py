@@ -22,7 +22,7 @@ Header lines (first field ``ticker``) are neither kept nor rejected.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stocklens.functions.parsing import (
@@ -34,6 +34,7 @@ from stocklens.functions.parsing import (
     strip_line_ends,
 )
 from stocklens.operators.projection import parsed_once
+from stocklens.sources.files import read_delivered_lines
 
 FIELDS = ("ticker", "open", "close", "adj_close", "low", "high", "volume", "date")
 PRICE_FIELDS = ("open", "close", "adj_close", "low", "high")
@@ -142,3 +143,12 @@ def rejected_price_lines(lines: DataFrame) -> DataFrame:
     """
     parsed = parse_price_lines(lines, ("reason",))
     return parsed.filter(F.col("reason").isNotNull()).select("file_name", "line_no", "line", "reason")
+
+
+def read_price_files(spark: SparkSession, path: str, validation: str = "required") -> DataFrame:
+    """Typed quotes from the delivered price CSV files under ``path``.
+
+    Files are read as splittable text (line numbers are not needed for the
+    quotes themselves) and parsed by position under ``validation``.
+    """
+    return read_prices(read_delivered_lines(spark, path, numbered=False), validation)

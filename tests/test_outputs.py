@@ -132,3 +132,28 @@ def test_rerun_replaces_a_result_the_catalog_no_longer_knows(spark):
     spark.sql("DROP TABLE t_rerun")
     again = save_table(spark.range(3), "t_rerun")
     assert sorted(r.id for r in again.collect()) == [0, 1, 2]
+
+
+def test_file_readers_and_generic_result_reader(spark, scratch_dir):
+    from stocklens.plans.reports import read_result
+    from stocklens.sources.listing_lines import read_listing_files
+    from stocklens.sources.price_lines import read_price_files
+
+    prices_dir = os.path.join(scratch_dir, "prices", "2018")
+    os.makedirs(prices_dir)
+    with open(os.path.join(prices_dir, "q.csv"), "w") as f:
+        f.write(PRICES_CSV)
+    listings_dir = os.path.join(scratch_dir, "listings")
+    os.makedirs(listings_dir)
+    with open(os.path.join(listings_dir, "l.csv"), "w") as f:
+        f.write(LISTINGS_CSV)
+    assert read_price_files(spark, os.path.join(scratch_dir, "prices")).count() == 35
+    assert read_price_files(spark, os.path.join(scratch_dir, "prices"), "strict").count() == 35
+    assert {r.name for r in read_listing_files(spark, listings_dir).collect()} >= {"Beta, Ltd", "No Prices Corp"}
+
+    saved = os.path.join(scratch_dir, "saved")
+    os.makedirs(saved)
+    with open(os.path.join(saved, "part-0"), "w") as f:
+        f.write('"A, B",2016-01-04,3\nC,2016-02-30,4\nD,,\nE,2016-01-05\n')
+    rows = sorted(tuple(r) for r in read_result(spark, saved, "name string, day date, n bigint").collect())
+    assert rows == [("A, B", dt.date(2016, 1, 4), 3), ("D", None, None)]
