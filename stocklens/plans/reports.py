@@ -12,6 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from stocklens import schemas
 from stocklens.functions.numeric import fixed_2
 from stocklens.functions.parsing import (
     is_well_formed_csv,
@@ -82,12 +83,9 @@ def read_result(spark: SparkSession, path: str, schema: str) -> DataFrame:
     return parsed.filter(ok).select(*values)
 
 
-RANKING_SCHEMA = "ticker string, change_pct bigint, min_close double, max_close double, avg_volume double"
-
-
 def read_ticker_report(spark: SparkSession, path: str) -> DataFrame:
     """Parse stored ranking lines back into typed rows (see ``read_result``)."""
-    return read_result(spark, path, RANKING_SCHEMA)
+    return read_result(spark, path, schemas.RANKING)
 
 
 def ticker_keyed_lines(ranking: DataFrame) -> DataFrame:

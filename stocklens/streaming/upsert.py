@@ -23,19 +23,16 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.utils import AnalysisException
 
+from stocklens import schemas
 from stocklens.operators.versions import current_versions, merge_versions
 
-PRICE_SCHEMA = (
-    "ticker string, open double, close double, adj_close double, low double, high double, "
-    "volume bigint, date date, recorded_at timestamp"
-)
 
 
 def typed_price_stream(
     spark: SparkSession, landing_dir: str, files_per_batch: int | None = None
 ) -> DataFrame:
     """A stream of typed price rows from Parquet files landing in ``landing_dir``."""
-    reader = spark.readStream.schema(PRICE_SCHEMA).option("recursiveFileLookup", "true")
+    reader = spark.readStream.schema(schemas.PRICES).option("recursiveFileLookup", "true")
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     return reader.parquet(landing_dir)

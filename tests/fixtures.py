@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from stocklens import schemas
 from stocklens.sources.listing_lines import read_listings
 from stocklens.sources.price_lines import read_prices
 
@@ -78,7 +79,4 @@ def golden_listings(spark: SparkSession) -> DataFrame:
     return read_listings(lines_frame(spark, LISTINGS_CSV)).drop("file_name", "line_no")
 
 
-PRICE_SCHEMA = (
-    "ticker string, open double, close double, adj_close double, low double, high double, "
-    "volume bigint, date date"
-)
+PRICE_SCHEMA = schemas.QUOTES
