@@ -2,7 +2,9 @@
 
 Each function takes a session and a folder holding ``stock_prices``,
 ``stock_listings``, ``price_lines`` and ``listing_lines`` and returns the
-analysis as a lazy DataFrame. The DataFrame-level functions they call live in
+analysis as a lazy DataFrame. Queries that store something (jobs,
+quarantine tables, reports, the current-version table) write it when called
+and return the stored rows. The DataFrame-level functions they call live in
 the other ``plans`` modules and can be applied to any input of the same
 shape.
 """
@@ -24,17 +26,17 @@ from stocklens.plans import (
     shared_trend,
     trend_graph,
 )
+from stocklens.session import checkpoint_root
 from stocklens.sources import listing_lines as listing_csv
 from stocklens.sources import price_lines as price_csv
-from stocklens.session import checkpoint_root
 from stocklens.sources.sinks import output_root, save_table, write_text
-from stocklens.streaming import upsert
 from stocklens.sources.tables import (
     read_listing_lines,
     read_price_lines,
     read_stock_listings,
     read_stock_prices,
 )
+from stocklens.streaming import upsert
 
 
 def _prices(spark: SparkSession, data_dir: str) -> DataFrame:
