@@ -10,11 +10,16 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-# Keep blanks around values: tickers and names compare exactly, blanks included.
+# Comma-delimited tables: blanks around values are kept (tickers and names
+# compare exactly), quotes inside a quoted field are doubled, and NULL is
+# written as \N so that an empty text reads back as empty, not as NULL. The
+# one value that cannot round-trip is the two-character text \N itself.
 CSV_OPTIONS = {
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
     "header": "false",
+    "escape": '"',
+    "nullValue": "\\N",
 }
 
 

@@ -157,3 +157,12 @@ def test_file_readers_and_generic_result_reader(spark, scratch_dir):
         f.write('"A, B",2016-01-04,3\nC,2016-02-30,4\nD,,\nE,2016-01-05\n')
     rows = sorted(tuple(r) for r in read_result(spark, saved, "name string, day date, n bigint").collect())
     assert rows == [("A, B", dt.date(2016, 1, 4), 3), ("D", None, None)]
+
+
+def test_csv_tables_keep_empty_text_apart_from_null(spark):
+    from stocklens.sources.sinks import save_table
+
+    # Made-up values: empty text, NULL, outer blanks, quotes and commas.
+    rows = [("", 1, 1.5), (None, 2, None), ("  a b ", 3, 0.1 + 0.2), ('q"x,y', 4, -0.0), ("\\", 5, 1e-300)]
+    back = save_table(spark.createDataFrame(rows, "t string, n bigint, v double"), "t_round_trip")
+    assert sorted((tuple(r) for r in back.collect()), key=lambda r: r[1]) == rows
