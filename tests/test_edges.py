@@ -113,3 +113,25 @@ def test_current_versions_merge_in_any_order(spark):
         merged = merge_versions(current_versions(spark.createDataFrame(first, schema)), spark.createDataFrame(second, schema))
         got = {tuple("NaN" if isinstance(v, float) and v != v else v for v in r) for r in merged.collect()}
         assert got == expected
+
+
+def test_near_duplicate_names_by_case_blanks_and_unicode_form(spark):
+    from stocklens.plans.quality import near_duplicate_company_names
+
+    # Made-up company names: one company written four ways, plus distinct ones.
+    rows = [
+        ("CAF1", "Caf\u00e9 Holdings"),
+        ("CAF2", "CAF\u00c9  HOLDINGS "),
+        ("CAF3", " caf\u00e9 holdings"),
+        ("CAF4", "Cafe\u0301 Holdings"),
+        ("CAF1", "Caf\u00e9 Holdings"),
+        ("OTH1", "Other Co"),
+        ("OTH2", "Other Company"),
+        ("NUL1", None),
+    ]
+    listings = spark.createDataFrame(
+        [(t, "NYSE", n, "S", "I") for t, n in rows], "ticker string, exchange string, name string, sector string, industry string"
+    )
+    got = [tuple(r) for r in near_duplicate_company_names(listings).collect()]
+    names = sorted(["Caf\u00e9 Holdings", "CAF\u00c9  HOLDINGS ", " caf\u00e9 holdings", "Cafe\u0301 Holdings"])
+    assert got == [("caf\u00e9 holdings", names, 4, ["CAF1", "CAF2", "CAF3", "CAF4"])]
