@@ -170,11 +170,13 @@ def current_daily_quotes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The latest recorded version of each ticker and date, with its version count.
 
     The feed is upserted by ticker and date into a fresh current-version
-    table under the shared checkpoint folder, and the table is returned.
+    table (partitioned by month) under the shared checkpoint folder, and the
+    table is returned. The target is new on every call, so the one-off load
+    needs no staging.
     """
-    run = f"{checkpoint_root(spark)}/current_daily_quotes-{uuid.uuid4().hex[:10]}"
-    upsert.upsert_batch(_prices(spark, data_dir), 0, f"{run}/target", f"{run}/staging")
-    return upsert.read_current_quotes(spark, f"{run}/target")
+    target = f"{checkpoint_root(spark)}/current_daily_quotes-{uuid.uuid4().hex[:10]}"
+    upsert.upsert_batch(_prices(spark, data_dir), 0, target, None)
+    return upsert.read_current_quotes(spark, target)
 
 
 def ticker_performance_current(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -70,9 +70,21 @@ def _replace_months(df: DataFrame, target_path: str) -> None:
     )
 
 
-def upsert_batch(batch: DataFrame, batch_id: int, target_path: str, staging_root: str) -> None:
-    """Merge one batch of raw rows into the target table (see module notes)."""
+def upsert_batch(
+    batch: DataFrame, batch_id: int, target_path: str, staging_root: str | None
+) -> None:
+    """Merge one batch of raw rows into the target table (see module notes).
+
+    ``staging_root`` may be None only for a one-off load into a target that
+    does not exist yet: nothing can then be merged twice, so the current
+    versions are written straight into the target.
+    """
     spark = batch.sparkSession
+    if staging_root is None:
+        if _existing(spark, target_path) is not None:
+            raise ValueError("an existing target needs a staging folder for safe replays")
+        _replace_months(_by_month(current_versions(batch)), target_path)
+        return
     staged = f"{staging_root}/batch={batch_id}"
     if not _complete(spark, staged):
         current = _existing(spark, target_path)

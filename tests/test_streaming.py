@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import os
 
+from pyspark.sql import functions as F
+
 from stocklens.streaming import jobs
 
 HEADER = "ticker,open,close,adj_close,low,high,volume,date\n"
@@ -54,3 +56,19 @@ def test_ingest_numbers_lines_per_file(spark, scratch_dir):
     assert rows == [("eod/q.csv", 2, "A"), ("eod/q.csv", 4, "B")]
     bad = [(r.line_no, r.reason) for r in spark.read.parquet(os.path.join(scratch_dir, "bad")).collect()]
     assert bad == [(3, "field_count")]
+
+
+def test_unstaged_upsert_only_into_a_new_target(spark, scratch_dir):
+    import pytest
+
+    from stocklens.operators.versions import current_versions
+    from stocklens.streaming import upsert
+    from tests.fixtures import golden_prices
+
+    prices = golden_prices(spark).withColumn("recorded_at", F.lit("2020-01-01 00:00:00").cast("timestamp"))
+    target = os.path.join(scratch_dir, "target")
+    upsert.upsert_batch(prices, 0, target, None)
+    got = sorted(tuple(r) for r in upsert.read_current_quotes(spark, target).collect())
+    assert got == sorted(tuple(r) for r in current_versions(prices).collect())
+    with pytest.raises(ValueError):
+        upsert.upsert_batch(prices, 1, target, None)
