@@ -62,13 +62,15 @@ def same_trend_companies_job(
     year required per company). ``strict`` applies strict validation, drops
     tickers listed under two names and requires every year per ticker.
     In the stored table the names are one text field joined by ``--``; the
-    returned DataFrame keeps them as a sorted array.
+    returned DataFrame keeps them as a sorted array. The groups (one row per
+    shared trend) are checkpointed first, so they are computed once and the
+    returned rows are exactly the stored ones.
     """
     quotes = read_prices(price_lines, "strict" if strict else "required")
     listings = read_listings(listing_lines)
     groups = shared_trend.same_trend_companies(
         quotes, listings, completeness="ticker" if strict else "company", unambiguous=strict
-    )
+    ).checkpoint()
     stored = groups.select(
         join_names(F.col("companies"), "dashes").alias("companies"),
         "n_companies",

@@ -28,3 +28,11 @@ def test_matches_sql(spark, name, scale):
     df = _query(name)(spark, folder)
     expected = duck_rows(sql_text(name), folder)
     assert_same_rows(df.collect(), expected, ordered=name in ORDERED)
+
+
+@pytest.mark.parametrize("name", ["ticker_performance", "sector_yearly_trend", "same_trend_companies"])
+def test_core_analyses_match_sql_at_a_larger_scale(spark, name):
+    folder = data_dir("sf0.01")
+    assert_same_rows(
+        _query(name)(spark, folder).collect(), duck_rows(sql_text(name), folder), ordered=name in ORDERED
+    )
