@@ -1,4 +1,7 @@
-"""Streaming jobs on made-up delivered files, batch by batch in arrival order."""
+"""Streaming jobs on made-up delivered files, batch by batch in arrival order.
+
+All quotes and file names here are made up for the tests.
+"""
 
 from __future__ import annotations
 
@@ -40,6 +43,7 @@ def test_monthly_volume_closes_months_and_drops_late_files(spark, scratch_dir):
 
 
 def test_ingest_numbers_lines_per_file(spark, scratch_dir):
+    # A made-up delivered file with one broken line between two quotes.
     landing = os.path.join(scratch_dir, "landing")
     _deliver(landing, "eod/q.csv", ["A,1,2,2,1,2,100,2016-01-04", "bad line", "B,1,3,3,1,3,7,2016-01-05"], 1_500_000_000)
     lines = jobs.delivered_line_stream(spark, landing)
