@@ -45,3 +45,28 @@ def test_ingest_command(spark, scratch_dir):
     rows = spark.read.parquet(f"{base}/rows")
     assert rows.count() == 35
     assert rows.select("file_name").distinct().first().file_name == "2018-12/quotes.csv"
+
+
+def test_live_ranking_command(spark, scratch_dir):
+    landing = _deliver(os.path.join(scratch_dir, "landing", "2018-12"), "quotes.csv", PRICES_CSV)
+    out = os.path.join(scratch_dir, "live")
+    main(["live-ranking", "--landing", os.path.dirname(landing), "--output", out,
+          "--checkpoint", os.path.join(scratch_dir, "ck"), "--available-now"], spark)
+    got = {tuple(r) for r in spark.read.parquet(out).collect()}
+    assert got == {tuple(r) for r in ticker_performance(golden_prices(spark)).collect()}
+
+
+def test_current_quotes_command(spark, scratch_dir):
+    from pyspark.sql import functions as F
+
+    from stocklens.operators.versions import current_versions
+
+    # The made-up golden quotes, each recorded at noon of its own date.
+    rows = golden_prices(spark).withColumn("recorded_at", F.to_timestamp(F.concat(F.col("date").cast("string"), F.lit(" 12:00:00"))))
+    landing = os.path.join(scratch_dir, "feed")
+    rows.write.parquet(landing)
+    target = os.path.join(scratch_dir, "current")
+    main(["current-quotes", "--landing", landing, "--target", target, "--staging", os.path.join(scratch_dir, "staging"),
+          "--checkpoint", os.path.join(scratch_dir, "ck"), "--available-now"], spark)
+    got = sorted(tuple(r) for r in spark.read.parquet(target).drop("month").collect())
+    assert got == sorted(tuple(r) for r in current_versions(rows).collect())
