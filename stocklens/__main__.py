@@ -37,6 +37,10 @@ def _table(args) -> str:
 def _parser() -> argparse.ArgumentParser:
     p = argparse.ArgumentParser(prog="stocklens", description=__doc__.split("\n")[0])
     p.add_argument("--master", help="Spark master, for runs outside spark-submit")
+    p.add_argument(
+        "--checkpoint-dir",
+        help="shared folder for checkpoints when the cluster does not set spark.checkpoint.dir",
+    )
     sub = p.add_subparsers(dest="command", required=True)
 
     perf = sub.add_parser("ticker-performance", help="rank tickers over 2008-2018")
@@ -96,6 +100,8 @@ def main(argv: list[str] | None = None, spark=None) -> None:
     own_session = spark is None
     if own_session:
         spark = build_session(f"stocklens-{args.command}", args.master)
+    if args.checkpoint_dir:
+        spark.sparkContext.setCheckpointDir(args.checkpoint_dir)
     cmd = args.command
     if cmd == "ticker-performance":
         lines = read_delivered_lines(spark, args.prices, numbered=False)

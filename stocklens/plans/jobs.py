@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from stocklens.functions.text import join_names
 from stocklens.plans import performance, sector_trend, shared_trend
+from stocklens.session import checkpoint_root
 from stocklens.sources.listing_lines import read_listings
 from stocklens.sources.price_lines import read_prices
 from stocklens.sources.sinks import save_table
@@ -68,6 +69,7 @@ def same_trend_companies_job(
     """
     quotes = read_prices(price_lines, "strict" if strict else "required")
     listings = read_listings(listing_lines)
+    checkpoint_root(price_lines.sparkSession)
     groups = shared_trend.same_trend_companies(
         quotes, listings, completeness="ticker" if strict else "company", unambiguous=strict
     ).checkpoint()
