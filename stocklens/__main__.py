@@ -20,6 +20,8 @@ from __future__ import annotations
 import argparse
 import os
 
+from pyspark.sql import SparkSession
+
 from stocklens.plans import jobs, reports
 from stocklens.plans.performance import ticker_performance
 from stocklens.session import build_session
@@ -94,7 +96,7 @@ def _parser() -> argparse.ArgumentParser:
     return p
 
 
-def main(argv: list[str] | None = None, spark=None) -> None:
+def main(argv: list[str] | None = None, spark: SparkSession | None = None) -> None:
     """Run one command. With ``spark`` given, that session is used and left running."""
     args = _parser().parse_args(argv)
     own_session = spark is None
