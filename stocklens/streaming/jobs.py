@@ -12,7 +12,7 @@ Three shapes are used:
   file sinks, whose commit log makes each batch visible exactly once.
 * **Maintained result** (``start_maintained_result``): the one step over
   daily rows is a streaming aggregation whose state lives in the state
-  store (RocksDB-backed when the cluster configures it); each batch
+  store (RocksDB in sessions from ``session.build_session``); each batch
   finishes the analysis from that state with ordinary batch operators and
   replaces the result folder. A replayed batch rewrites the same result.
 * **Upsert** (``start_current_quotes``): see ``streaming.upsert``.
