@@ -6,6 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stocklens.llm.benchmark_overlap import benchmark_passages
+from stocklens.llm.count_filter import in_fold, score_texts
+from stocklens.llm.count_filter import train as train_counts
 from stocklens.llm.encoding import token_counts, tokenizer_path
 from stocklens.llm.length_histogram import context_limits, length_histogram
 from stocklens.llm.license_templates import scan_licenses
@@ -14,6 +16,7 @@ from stocklens.llm.record_files import read_token_records, write_token_records
 from stocklens.llm.simhash import near_duplicate_groups
 from stocklens.llm.site_lines import drop_boilerplate
 from stocklens.llm.subspace_join import near_duplicate_vectors
+from stocklens.llm.toxicity import score_toxicity, train_on
 from stocklens.operators.staging import new_folder
 from stocklens.sources.tables import read_table
 
@@ -92,3 +95,35 @@ def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
     pieces = pack_documents(read_table(spark, data_dir, "documents"), tokenizer_path(), PACKING_END_ID)
     length = (F.octet_length("ids") / 4).cast("long").alias("length")
     return pieces.select(F.col("id").alias("doc_id"), "start", length, F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset")
+
+
+def text_likelihood(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Log10 probabilities of all documents under a model of six sevenths of them.
+
+    ``held_out`` marks the documents that the model has not seen.
+    """
+    docs = read_table(spark, data_dir, "documents")
+    held_out = in_fold("doc_id", 7, 2)
+    model = train_counts(docs.filter(~held_out))
+    return score_texts(docs, model).select(
+        F.col("id").alias("doc_id"),
+        in_fold("id", 7, 2).alias("held_out"),
+        "n_tokens",
+        "n_known",
+        F.lit(model.total).cast("long").alias("train_tokens"),
+        "base_score",
+        "score",
+    )
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The probability that each document is toxic, learnt from four fifths of the labels.
+
+    ``held_out`` marks the documents whose labels were not used.
+    """
+    docs = read_table(spark, data_dir, "documents")
+    network = train_on(docs, read_table(spark, data_dir, "labels").filter(~in_fold("doc_id", 5, 0)))
+    found = score_toxicity(docs.select("doc_id", "text"), network)
+    return found.select(
+        "document.doc_id", in_fold("document.doc_id", 5, 0).alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted")
+    )
