@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 #: The tokenizer file's name in the tokenizer folder.
 BYTE_BPE = "byte_bpe_50k.json"
 #: Words whose ids a worker remembers; later new words are encoded each time.
-REMEMBERED_WORDS = 300_000
+REMEMBERED_WORDS = 400_000
 #: Texts encoded together.
 TEXTS_AT_ONCE = 256
 
@@ -73,7 +73,7 @@ class TextEncoder:
         return [packed[start:end] for start, end in zip((starts * 4).tolist(), ends)]
 
     def _whole(self, text: str) -> np.ndarray:
-        return np.array(self._tokenizer.encode(text, add_special_tokens=False).ids, "<u4")
+        return np.array(self._tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, "<u4")
 
 
 @functools.lru_cache(maxsize=1)
