@@ -12,7 +12,7 @@ are scored in several passes, each with a block of segments.
 from __future__ import annotations
 
 import math
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -122,11 +122,14 @@ def _address(keys: np.ndarray, bits: int) -> tuple[np.ndarray, np.ndarray]:
 
 
 class CountFilter:
-    """A block of neighbouring filter segments, starting with number ``first``."""
+    """A block of neighbouring filter segments among ``2 ** bits``, starting with number ``first``."""
 
-    def __init__(self, segments: list[bytes], first: int, bits: int) -> None:
-        self.cells = np.frombuffer(b"".join(segments), np.uint8)
-        self.first, self.count, self.bits = first, len(segments), bits
+    def __init__(self, segments: Iterable[tuple[int, bytes]], first: int, count: int, bits: int) -> None:
+        size = 1 << (SEGMENT_BITS - 3)
+        self.cells = np.zeros(count * size, np.uint8)
+        for number, cells in segments:
+            self.cells[(number - first) * size : (number - first + 1) * size] = np.frombuffer(cells, np.uint8)
+        self.first, self.count, self.bits = first, count, bits
 
     def levels(self, keys: np.ndarray) -> np.ndarray:
         """The level found for each key; 0 where it is missing or belongs to another block."""
@@ -194,6 +197,7 @@ class Model(NamedTuple):
     ``distinct`` are their sum and number. ``segments`` holds the filter of
     ``2 ** bits`` segments. ``weights`` has, for each level of the word before,
     the weight of the pair's relative frequency against the word's own.
+    ``blocks`` keeps the block of the filter that was broadcast last.
     """
 
     words: DataFrame
@@ -203,6 +207,7 @@ class Model(NamedTuple):
     bits: int
     values: np.ndarray
     weights: np.ndarray
+    blocks: dict
 
 
 def train(docs: DataFrame, text: str = "text") -> Model:
@@ -220,20 +225,26 @@ def train(docs: DataFrame, text: str = "text") -> Model:
     thresholds = level_counts(largest)
     segments = stage(_build_filter(texts, bits, thresholds), "count-filter")
     values = np.concatenate([[0.0], np.sqrt(thresholds[:-1] * (thresholds[1:] - 1.0)), thresholds[-1:]])
-    model = Model(words, total, distinct, segments, bits, values, np.zeros(len(values)))
+    model = Model(words, total, distinct, segments, bits, values, np.zeros(len(values)), {})
     return model._replace(weights=_fit_weights(texts, model)) if total else model
 
 
+def _block(model: Model, first: int, count: int):
+    """A broadcast block of the filter; the last one asked for is kept. Segments arrive one by one."""
+    if first not in model.blocks:
+        model.blocks.clear()
+        own = model.segments.filter(F.col("segment").between(first, first + count - 1)).toLocalIterator()
+        loaded = CountFilter(((row.segment, row.cells) for row in own), first, count, model.bits)
+        model.blocks[first] = model.segments.sparkSession.sparkContext.broadcast(loaded)
+    return model.blocks[first]
+
+
 def _look_up(rows: DataFrame, model: Model, finish: Callable, schema: str) -> DataFrame:
     """Levels of all words and pairs of each row's text, handed to ``finish(rows, tokens, words, pairs)``."""
-    spark = rows.sparkSession
     at_once = max(1, BROADCAST_BYTES >> (SEGMENT_BITS - 3))
     firsts = range(0, 1 << model.bits, at_once)
     for first in firsts:
-        own = {r.segment: bytes(r.cells) for r in model.segments.filter(F.col("segment").between(first, first + at_once - 1)).collect()}
-        numbers = range(first, min(first + at_once, 1 << model.bits))
-        block = spark.sparkContext.broadcast(CountFilter([own.get(n, bytes(1 << (SEGMENT_BITS - 3))) for n in numbers], first, model.bits))
-        del own
+        block = _block(model, first, min(at_once, (1 << model.bits) - first))
         last = first == firsts[-1]
         columns = StructType([*(f for f in rows.schema if f.name != "levels"), StructField("levels", BinaryType())])
         rows = rows.mapInArrow(_levels(block, finish if last else None), schema if last else columns)

@@ -24,11 +24,11 @@ def test_filter_returns_the_level_of_every_count():
     counts = np.minimum(rng.zipf(1.5, 40000), 10**6)
     thresholds = level_counts(int(counts.max()))
     segment, rest = count_filter._address(keys, 2)
-    cells = [count_filter._segment(rest[segment == n], counts[segment == n], thresholds) for n in range(4)]
-    found = CountFilter(cells, 0, 2).levels(keys)
+    cells = [(n, count_filter._segment(rest[segment == n], counts[segment == n], thresholds)) for n in range(4)]
+    found = CountFilter(cells, 0, 4, 2).levels(keys)
     true = np.searchsorted(thresholds, counts, "right")
     assert (found >= true).all() and (found == true).mean() > 0.99
-    assert (CountFilter(cells, 0, 2).levels(rng.integers(0, 2**64, 40000, dtype=np.uint64)) > 0).mean() < 0.02
+    assert (CountFilter(cells, 0, 4, 2).levels(rng.integers(0, 2**64, 40000, dtype=np.uint64)) > 0).mean() < 0.02
 
 
 @pytest.mark.parametrize("frequent, at_once, segment_tokens", [(1 / (1 << 17), 1 << 28, 1 << 18), (0.01, 1 << 18, 2000)])
