@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 #: The tokenizer file's name in the tokenizer folder.
 BYTE_BPE = "byte_bpe_50k.json"
 #: Words whose ids a worker remembers; later new words are encoded each time.
-REMEMBERED_WORDS = 400_000
+REMEMBERED_WORDS = 800_000
 #: Texts encoded together.
 TEXTS_AT_ONCE = 256
 

@@ -52,10 +52,15 @@ def _crc_table() -> np.ndarray:
     return np.array(rows)
 
 
+@functools.cache
+def _table_rows() -> np.ndarray:
+    """Where the table row for each place in a block begins."""
+    return np.arange(CRC_BLOCK - 1, -1, -1) * 256
+
+
 def _remainders(rows: np.ndarray) -> np.ndarray:
-    """The checksum, without start or end value, of each row of at most ``CRC_BLOCK`` bytes."""
-    distance = np.arange(rows.shape[1] - 1, -1, -1) * 256
-    return np.bitwise_xor.reduce(_crc_table().reshape(-1)[distance + rows], axis=1)
+    """The checksum, without start or end value, of each row of ``CRC_BLOCK`` bytes."""
+    return np.bitwise_xor.reduce(_crc_table().reshape(-1)[_table_rows() + rows], axis=1)
 
 
 def masked_crc(data: bytes) -> int:
@@ -77,11 +82,21 @@ def _masked(crc: int) -> int:
     return ((crc >> 15 | crc << 17) + MASK) & 0xFFFFFFFF
 
 
+@functools.lru_cache(maxsize=1 << 16)
+def _head(length: int) -> bytes:
+    """A record's first 12 bytes: the payload's length and its checksum."""
+    data = length.to_bytes(8, "little")
+    return data + masked_crc(data).to_bytes(4, "little")
+
+
+def _tail(payload: bytes) -> bytes:
+    crc = masked_crc(payload) if len(payload) >= 4 else masked_short_crc(payload)
+    return crc.to_bytes(4, "little")
+
+
 def framed(payload: bytes) -> bytes:
     """A record: length, checksum, payload, checksum."""
-    length = len(payload).to_bytes(8, "little")
-    body = masked_crc(payload) if len(payload) >= 4 else masked_short_crc(payload)
-    return b"".join([length, masked_crc(length).to_bytes(4, "little"), payload, body.to_bytes(4, "little")])
+    return b"".join([_head(len(payload)), payload, _tail(payload)])
 
 
 def masked_short_crc(data: bytes) -> int:
@@ -95,7 +110,7 @@ def masked_short_crc(data: bytes) -> int:
 def payload_of(record: bytes) -> bytes:
     """The payload of a framed record; raises ``ValueError`` where a length or checksum is wrong."""
     payload = record[12:-4]
-    if len(record) < FRAME or record != framed(payload):
+    if len(record) < FRAME or record[:12] != _head(len(payload)) or record[-4:] != _tail(payload):
         raise ValueError("a record's length or checksum does not match its bytes")
     return payload
 
