@@ -28,6 +28,26 @@ def pct_change(first: Column, last: Column) -> Column:
     return F.try_divide(last - first, first) * F.lit(100.0)
 
 
+# Doubles summed as decimals: a double converts through its shortest decimal
+# text, so the total does not depend on the order in which rows are added.
+EXACT = "decimal(38,18)"
+
+
+def exact_sum(x: Column) -> Column:
+    """Aggregate: the order-independent decimal total of ``x``.
+
+    NULL where a value or the total is too large for the decimal; callers then
+    fall back to the double total.
+    """
+    fitting = x.try_cast(EXACT)
+    return F.when(F.count(fitting) == F.count(x), F.try_sum(fitting))
+
+
+def stable_mean(x: Column) -> Column:
+    """Aggregate: the mean of the non-null doubles ``x``, equal for every order of rows."""
+    return F.coalesce(F.try_divide(exact_sum(x).cast("double"), F.count(x)), F.avg(x))
+
+
 def whole_pct(x: Column, rounding: str = "trunc") -> Column:
     """Make a percentage whole, as a bigint.
 

@@ -70,11 +70,11 @@ def strip_line_ends(line: Column) -> Column:
 
 
 # One quoted-CSV field: quoted (inner quotes doubled), unquoted, or empty.
-# The quoted part is written as an unrolled loop so that Java's regex engine
-# scans long fields iteratively instead of recursing once per character.
-CSV_FIELD = r'(?:"[^"]*(?:""[^"]*)*"|[^,"][^,]*|)'
+# Repeats are possessive, so Java's regex engine never returns into them and
+# needs no stack for lines with very many commas or doubled quotes.
+CSV_FIELD = r'(?:"[^"]*+(?:""[^"]*+)*+"|[^,"][^,]*+|)'
 # A whole line made only of well-formed quoted-CSV fields.
-CSV_LINE = rf"^{CSV_FIELD}(?:,{CSV_FIELD})*\z"
+CSV_LINE = rf"^{CSV_FIELD}(?:,{CSV_FIELD})*+\z"
 
 
 def unquote_csv_field(field: Column) -> Column:
@@ -101,5 +101,8 @@ def split_quoted_csv(text: Column) -> Column:
 
 
 def first_csv_field(text: Column) -> Column:
-    """The first field of a quoted-CSV line, unquoted, even if the line is malformed."""
-    return unquote_csv_field(F.regexp_extract(text, r'^("[^"]*(?:""[^"]*)*"|[^,]*)', 1))
+    """The first field of a quoted-CSV line, unquoted, even if the line is malformed.
+
+    An unterminated quoted field ends at its last doubled quote, if it has one.
+    """
+    return unquote_csv_field(F.regexp_extract(text, r'^("[^"]*+(?:""[^"]*+)*+"|"[\s\S]*"(?=")|[^,]*+)', 1))

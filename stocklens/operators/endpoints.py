@@ -16,13 +16,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from stocklens.functions.numeric import pct_change
+from stocklens.functions.numeric import exact_sum, pct_change
 
 _ENDPOINT = ("date", "close")
-# Prices summed as decimals: a double converts through its shortest decimal
-# text (the price as delivered), so the total is exact and independent of
-# the order in which partitions are added.
-EXACT_PRICE = "decimal(38,18)"
 
 
 def _endpoint_struct(cond: Column | None = None) -> Column:
@@ -52,7 +48,8 @@ def quote_summary(quotes: DataFrame, keys: Sequence[str], assume_unique: bool =
     Output columns: the keys, ``first_date``, ``first_close``, ``last_date``,
     ``last_close``, ``change_pct`` (unrounded double, NULL when the first close
     is 0), ``min_close``, ``max_close``, ``avg_volume``, ``volume_sum``,
-    ``close_sum``, ``close_sum_exact`` (the same total as an exact decimal)
+    ``close_sum``, ``close_sum_exact`` (the same total as an exact decimal, NULL where it
+    does not fit one)
     and ``n_rows``. Unused columns are pruned by the optimizer,
     so callers select what they need. Pass ``assume_unique`` only when each
     group has at most one row per date (for example after reducing a feed to
@@ -65,7 +62,7 @@ def quote_summary(quotes: DataFrame, keys: Sequence[str], assume_unique: bool =
         F.avg("volume").alias("avg_volume"),
         F.sum("volume").alias("volume_sum"),
         F.sum("close").alias("close_sum"),
-        F.sum(F.col("close").cast(EXACT_PRICE)).alias("close_sum_exact"),
+        exact_sum(F.col("close")).alias("close_sum_exact"),
         F.count(F.lit(1)).alias("n_rows"),
     )
     return agg.select(

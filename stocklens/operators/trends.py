@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stocklens.functions.numeric import whole_pct
+from stocklens.functions.numeric import stable_mean, whole_pct
 
 
 def company_means(
@@ -24,7 +24,7 @@ def company_means(
     """
     joined = ticker_values.join(names, "ticker", "inner")
     return joined.groupBy("name").agg(
-        *[whole_pct(F.avg(c), rounding).alias(c) for c in value_cols]
+        *[whole_pct(stable_mean(F.col(c)), rounding).alias(c) for c in value_cols]
     )
 
 

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from stocklens.functions.numeric import whole_pct
+from stocklens.functions.numeric import stable_mean, whole_pct
 from stocklens.operators.endpoints import endpoint_counts, quote_summary, ticker_year_summary
 from stocklens.operators.listings import listing_pairs
 from stocklens.operators.validity import DateLike, in_date_range, in_years, usable_quotes
@@ -109,7 +109,7 @@ def company_performance(
     return (
         joined.groupBy("name")
         .agg(
-            whole_pct(F.avg("change_pct"), rounding).alias("change_pct"),
+            whole_pct(stable_mean(F.col("change_pct")), rounding).alias("change_pct"),
             F.count(F.lit(1)).alias("n_tickers"),
         )
         .orderBy(F.col("change_pct").desc_nulls_last(), F.col("name").asc())

@@ -40,14 +40,12 @@ def duplicate_quotes(prices: DataFrame) -> DataFrame:
 
     Rows are first reduced to distinct rows with their multiplicity (grouping
     treats NULLs as equal and NaN as one value), so the per-key step sees
-    each distinct version once. Both steps group by supersets of
-    ``(ticker, date)``, so hash-partitioning on that key once serves both:
-    one shuffle in total, and a ticker's many snapshots still spread over
-    partitions by date.
+    each distinct version once. Repeats are counted before the first shuffle,
+    which spreads a ticker-day's versions over all partitions; the second
+    combines them before it gathers a ticker-day.
     """
     cols = prices.columns
-    keyed = prices.repartition("ticker", "date")
-    distinct_rows = keyed.groupBy(*cols).agg(F.count(F.lit(1)).alias("_n"))
+    distinct_rows = prices.groupBy(*cols).agg(F.count(F.lit(1)).alias("_n"))
     usable_close = F.when(~F.isnan("close"), F.col("close"))
     agg = distinct_rows.groupBy("ticker", "date").agg(
         F.sum("_n").alias("n_rows"),
@@ -141,16 +139,16 @@ def ambiguous_listings(listings: DataFrame) -> DataFrame:
 
 @F.pandas_udf(StringType())
 def _name_key(names: pd.Series) -> pd.Series:
-    # NFC form, inner runs of blanks made one space, outer blanks trimmed,
+    # NFC form, inner runs of any white space made one space, outer blanks trimmed,
     # lower case. Kept free of references to this package so that executors
     # can run it without the package installed.
     import re
     import unicodedata
 
-    blanks = re.compile(r"[ \t\n\r\f\v]+")
+    blanks = re.compile(r"\s+")
 
     def key(name):
-        return None if name is None else blanks.sub(" ", unicodedata.normalize("NFC", name)).strip(" ").lower()
+        return None if name is None else blanks.sub(" ", unicodedata.normalize("NFC", name)).strip().lower()
 
     return names.map(key)
 

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stocklens.functions.numeric import round_half_up, round_to_long
+from stocklens.functions.numeric import round_half_up, round_to_long, stable_mean
 from stocklens.operators.endpoints import ticker_year_summary
 from stocklens.operators.listings import attach_attribute
 from stocklens.operators.validity import in_years, usable_quotes
@@ -25,7 +25,7 @@ def ticker_year_totals(quotes: DataFrame) -> DataFrame:
     as a streaming aggregation whose state is these rows.
     """
     return ticker_year_summary(quotes).select(
-        "ticker", "year", "volume_sum", "close_sum_exact", "n_rows", "change_pct"
+        "ticker", "year", "volume_sum", "close_sum", "close_sum_exact", "n_rows", "change_pct"
     )
 
 
@@ -36,8 +36,9 @@ def trend_from_ticker_years(
     joined = attach_attribute(per_ticker, listings, group)
     agg = joined.groupBy(group, "year").agg(
         F.avg("volume_sum").alias("_volume"),
-        F.avg("change_pct").alias("_change"),
-        F.sum("close_sum_exact").alias("_close_sum"),
+        stable_mean(F.col("change_pct")).alias("_change"),
+        F.when(F.count("close_sum_exact") == F.count(F.lit(1)), F.try_sum("close_sum_exact")).alias("_exact"),
+        F.sum("close_sum").alias("_close_sum"),
         F.sum("n_rows").alias("_rows"),
     )
     return agg.select(
@@ -45,7 +46,10 @@ def trend_from_ticker_years(
         "year",
         round_to_long(F.col("_volume")).alias("avg_annual_volume"),
         round_half_up(F.col("_change"), 2).alias("avg_change_pct"),
-        F.round(F.col("_close_sum") / F.col("_rows"), 2).cast("double").alias("avg_close"),
+        F.coalesce(
+            F.round(F.try_divide(F.col("_exact"), F.col("_rows")), 2).cast("double"),
+            round_half_up(F.col("_close_sum") / F.col("_rows"), 2),
+        ).alias("avg_close"),
     )
 
 

@@ -12,7 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stocklens.functions.numeric import whole_pct
+from stocklens.functions.numeric import stable_mean, whole_pct
 from stocklens.operators.endpoints import ticker_year_summary, yearly_changes_wide
 from stocklens.operators.listings import listing_pairs, unambiguous_name_pairs
 from stocklens.operators.trends import company_means, equal_value_groups
@@ -143,7 +143,7 @@ def company_annual_change(
     per_year = ticker_year_summary(usable_quotes(prices)).select("ticker", "year", "change_pct")
     joined = per_year.join(listing_pairs(listings, "name"), "ticker", "inner")
     return joined.groupBy("name", "year").agg(
-        whole_pct(F.avg("change_pct"), rounding).alias("change_pct"),
+        whole_pct(stable_mean(F.col("change_pct")), rounding).alias("change_pct"),
         F.count("change_pct").alias("n_tickers"),
     )
 
@@ -169,7 +169,7 @@ def same_trend_companies_rolling(
     joined = per_year.join(listing_pairs(listings, "name"), "ticker", "inner")
     company_year = (
         joined.groupBy("name", "year")
-        .agg(whole_pct(F.avg("change_pct"), rounding).alias("value"))
+        .agg(whole_pct(stable_mean(F.col("change_pct")), rounding).alias("value"))
         .filter(F.col("value").isNotNull())
     )
     offsets = F.array(*[F.lit(i) for i in range(span)])

@@ -6,11 +6,8 @@ into one node first, so a very common trend (say, all flat funds) is a
 single node with a count, and no pairs are formed inside it. Each node looks
 up only its 3^k - 1 neighbouring value combinations by equi-join, so the
 edge count is bounded by a constant per node and no cross join is needed.
-Components are then found by iterated min-label propagation with pointer
-jumping (a label is itself a node, so each round also adopts the label's own
-label), which needs a number of rounds logarithmic in the component
-diameter; each round is checkpointed to the shared folder to keep lineage
-short.
+Components of the nodes are found in a number of rounds logarithmic in the
+longest chain.
 """
 
 from __future__ import annotations
@@ -21,10 +18,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from stocklens.operators.components import connected_components
 from stocklens.plans.shared_trend import TREND_YEARS, company_trends
-from stocklens.session import checkpoint_root
-
-MAX_ROUNDS = 64
 
 
 def _value_cols(years: Sequence[int]) -> list[str]:
@@ -53,35 +48,10 @@ def neighbour_edges(nodes: DataFrame, value_cols: Sequence[str], max_diff: int =
     return probes.join(targets, list(value_cols), "inner").select("src", "dst")
 
 
-def min_label_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = MAX_ROUNDS) -> DataFrame:
+def node_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     """``(node, label)``: the smallest node id connected to each node."""
-    checkpoint_root(nodes.sparkSession)
-    labels = nodes.select("node", F.col("node").alias("label")).checkpoint()
-    for _ in range(max_rounds):
-        offered = edges.join(labels, edges.src == labels.node).select(
-            F.col("dst").alias("node"), F.col("label").alias("offer")
-        )
-        spread = (
-            labels.join(offered, "node", "left")
-            .groupBy("node")
-            .agg(F.least(F.min("label"), F.coalesce(F.min("offer"), F.min("label"))).alias("label"))
-        )
-        jumped = (
-            spread.alias("a")
-            .join(spread.alias("b"), F.col("a.label") == F.col("b.node"))
-            .select(F.col("a.node").alias("node"), F.least("a.label", "b.label").alias("label"))
-            .checkpoint()
-        )
-        changed = (
-            jumped.join(labels.withColumnRenamed("label", "_old"), "node")
-            .filter(F.col("label") != F.col("_old"))
-            .limit(1)
-            .count()
-        )
-        labels = jumped
-        if changed == 0:
-            return labels
-    raise RuntimeError(f"components did not settle within {max_rounds} rounds")
+    components = connected_components(edges, "src", "dst")
+    return nodes.join(components, "node", "left").select("node", F.coalesce("component", "node").alias("label"))
 
 
 def trend_neighbour_components(
@@ -99,7 +69,7 @@ def trend_neighbour_components(
     cols = _value_cols(years)
     trends = company_trends(prices, listings, years).checkpoint()
     nodes = trend_nodes(trends, cols).checkpoint()
-    labels = min_label_components(nodes, neighbour_edges(nodes, cols, max_diff))
+    labels = node_components(nodes, neighbour_edges(nodes, cols, max_diff))
     sizes = (
         nodes.join(labels, "node")
         .groupBy("label")

@@ -21,6 +21,12 @@ def relative_name(path: F.Column, root: str | None) -> F.Column:
     return F.when(pos > 0, F.substr(path, pos + F.lit(len(tail)))).otherwise(path)
 
 
+def file_path() -> F.Column:
+    """The path of a row's file as it is named in storage, without percent-encoding."""
+    # A plus is itself in a path, but a blank to the decoder.
+    return F.url_decode(F.replace(F.col("_metadata.file_path"), F.lit("+"), F.lit("%2B")))
+
+
 def lines_of_whole_files(raw: DataFrame, root: str | None = None) -> DataFrame:
     """Split whole-file text rows (``value`` plus file metadata) into numbered lines.
 
@@ -32,7 +38,7 @@ def lines_of_whole_files(raw: DataFrame, root: str | None = None) -> DataFrame:
         F.element_at(parts, -1) == F.lit(""), F.slice(parts, 1, F.size(parts) - 1)
     ).otherwise(parts)
     return raw.select(
-        relative_name(F.col("_metadata.file_path"), root).alias("file_name"),
+        relative_name(file_path(), root).alias("file_name"),
         F.col("_metadata.file_modification_time").alias("arrived_at"),
         F.posexplode(lines).alias("pos", "line"),
     ).select(
@@ -58,9 +64,9 @@ def read_delivered_lines(
     reader = spark.read.option("recursiveFileLookup", "true")
     if numbered:
         return lines_of_whole_files(reader.text(path, wholetext=True), root)
-    raw = reader.text(path)
+    raw = reader.text(path, lineSep="\n")
     return raw.select(
-        relative_name(F.col("_metadata.file_path"), root).alias("file_name"),
+        relative_name(file_path(), root).alias("file_name"),
         F.lit(None).cast("bigint").alias("line_no"),
         F.col("value").alias("line"),
         F.col("_metadata.file_modification_time").alias("arrived_at"),

@@ -122,25 +122,25 @@ def start_monthly_volume(
     lines: DataFrame,
     result_path: str,
     checkpoint_dir: str,
-    delay: str = "31 days",
+    delay: str = "32 days",
     available_now: bool = False,
     interval: str | None = None,
 ) -> StreamingQuery:
     """Monthly traded volume per ticker, each month emitted once it is closed.
 
-    The event time is the first instant of a quote's month. The watermark
-    trails the latest month seen by ``delay``; once it passes a month, the
-    month's totals are appended to ``result_path`` and its state is dropped,
+    The event time is the last day of a quote's month. The watermark trails
+    the latest such day by ``delay``; with the default, a month of any length
+    closes once quotes of the second month after it arrive. Its totals are appended to ``result_path`` and its state is dropped,
     and rows of files that arrive later for that month are discarded.
     Columns: ``ticker``, ``month`` (first day), ``volume``, ``n_rows``.
     """
     quotes = read_prices(lines, "required")
     monthly = (
-        quotes.withColumn("month_start", F.to_timestamp(F.trunc("date", "month")))
-        .withWatermark("month_start", delay)
-        .groupBy("ticker", "month_start")
+        quotes.withColumn("month_end", F.to_timestamp(F.last_day("date")))
+        .withWatermark("month_end", delay)
+        .groupBy("ticker", "month_end")
         .agg(F.sum("volume").alias("volume"), F.count(F.lit(1)).alias("n_rows"))
-        .select("ticker", F.to_date("month_start").alias("month"), "volume", "n_rows")
+        .select("ticker", F.to_date(F.trunc("month_end", "month")).alias("month"), "volume", "n_rows")
     )
     writer = (
         monthly.writeStream.outputMode("append")

@@ -91,8 +91,9 @@ def upsert_batch(
         if current is None:
             merged = current_versions(batch)
         else:
-            months = batch.select(F.trunc("date", "month").alias("month")).distinct()
-            touched = current.join(months, "month", "left_semi").drop("month")
+            # Few values, bounded by the calendar: as literals they prune the target's partitions.
+            months = [row.month for row in batch.select(F.trunc("date", "month").alias("month")).distinct().collect()]
+            touched = current.filter(F.col("month").isin(months)).drop("month")
             merged = merge_versions(touched, batch)
         _by_month(merged).write.mode("overwrite").parquet(staged)
     _replace_months(spark.read.parquet(staged), target_path)

@@ -124,7 +124,7 @@ def test_neighbour_components_chain_through_intermediate_companies(spark):
     trends = spark.createDataFrame(rows, "name string, change_2016 bigint, change_2017 bigint, change_2018 bigint")
     cols = ["change_2016", "change_2017", "change_2018"]
     nodes = trend_graph.trend_nodes(trends, cols)
-    labels = {r.node: r.label for r in trend_graph.min_label_components(nodes, trend_graph.neighbour_edges(nodes, cols)).collect()}
+    labels = {r.node: r.label for r in trend_graph.node_components(nodes, trend_graph.neighbour_edges(nodes, cols)).collect()}
     assert {labels[n] for n in ("c0", "c1", "c2", "c3")} == {"c0"}
     assert labels["p"] == labels["q"] == "p" and labels["lone"] == "lone"
 
