@@ -17,7 +17,7 @@ from stocklens.llm.simhash import near_duplicate_groups
 from stocklens.llm.site_lines import drop_boilerplate
 from stocklens.llm.subspace_join import near_duplicate_vectors
 from stocklens.llm.toxicity import score_toxicity, train_on
-from stocklens.operators.staging import new_folder
+from stocklens.operators.staging import new_folder, stage
 from stocklens.sources.tables import read_table
 
 #: Ids appended to each document in record files and in packed sequences.
@@ -26,7 +26,8 @@ RECORD_END_ID, PACKING_END_ID = 2, 0
 
 def context_limit_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every document length in tokens, what it would cut and keep as a context limit."""
-    return context_limits(length_histogram(token_counts(read_table(spark, data_dir, "documents"), tokenizer_path())))
+    histogram = length_histogram(token_counts(read_table(spark, data_dir, "documents"), tokenizer_path()))
+    return context_limits(stage(histogram, "length-histogram"))
 
 
 def documents_without_boilerplate(spark: SparkSession, data_dir: str) -> DataFrame:
