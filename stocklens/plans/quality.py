@@ -138,7 +138,7 @@ def ambiguous_listings(listings: DataFrame) -> DataFrame:
 
 
 @F.pandas_udf(StringType())
-def _name_key(names: pd.Series) -> pd.Series:
+def name_key(names: pd.Series) -> pd.Series:
     # NFC form, inner runs of any white space made one space, outer blanks trimmed,
     # lower case. Kept free of references to this package so that executors
     # can run it without the package installed.
@@ -160,7 +160,7 @@ def near_duplicate_company_names(listings: DataFrame) -> DataFrame:
     vectorized helper (Spark has no Unicode normalization function).
     """
     pairs = listings.filter(F.col("name").isNotNull()).select("name", "ticker").distinct()
-    keyed = pairs.withColumn("name_key", _name_key(F.col("name")))
+    keyed = pairs.withColumn("name_key", name_key(F.col("name")))
     groups = keyed.groupBy("name_key").agg(
         F.array_sort(F.collect_set("name")).alias("names"),
         F.array_sort(F.collect_set("ticker")).alias("tickers"),

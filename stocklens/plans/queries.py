@@ -16,10 +16,14 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 
 from stocklens.plans import (
+    consolidation,
     deliveries,
     estimates,
     jobs,
+    patterns,
     performance,
+    periods,
+    price_paths,
     quality,
     reports,
     sector_trend,
@@ -421,3 +425,77 @@ def trend_neighbour_components(spark: SparkSession, data_dir: str) -> DataFrame:
 def trend_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """k-means clusters of companies by their 2016-2018 whole-percent trends."""
     return trend_graph.trend_clusters(_prices(spark, data_dir), _listings(spark, data_dir))
+
+
+# --- any period, price paths and patterns -------------------------------------------
+
+#: The fall after the 2008 bank failure, the recovery, and half a year at the end of the feed.
+COMPARED_PERIODS = (("2008-09-15", "2009-03-09"), ("2009-01-02", "2014-06-30"), ("2018-12-24", "2019-12-31"))
+
+
+def ticker_performance_window(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ticker ranking for each of ``COMPARED_PERIODS``."""
+    return periods.performance_in_periods(_prices(spark, data_dir), COMPARED_PERIODS)
+
+
+def common_period_returns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every ticker's change between the first and last market day of each year."""
+    prices = _prices(spark, data_dir)
+    return periods.common_period_returns(prices, periods.market_years(prices))
+
+
+def ticker_drawdowns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each ticker's deepest fall in 2008-2018 and its recovery."""
+    return price_paths.ticker_drawdowns(_prices(spark, data_dir))
+
+
+def moving_average_crossovers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Days on which a ticker's 50-day mean close crossed its 200-day mean."""
+    return price_paths.moving_average_crossovers(_prices(spark, data_dir))
+
+
+def quote_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Runs of market days on which a ticker is missing from the feed."""
+    return price_paths.quote_gaps(_prices(spark, data_dir))
+
+
+def sector_daily_index(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A daily price index per sector for 2008-2018, starting from 100."""
+    return price_paths.sector_daily_index(_prices(spark, data_dir), _listings(spark, data_dir))
+
+
+def yearly_momentum_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How each year's best tenth of tickers did in the next year, 2009-2018."""
+    return patterns.yearly_momentum_backtest(_prices(spark, data_dir))
+
+
+def company_trend_reversals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Years in which a company moved against both neighbouring years."""
+    return patterns.company_trend_reversals(_prices(spark, data_dir), _listings(spark, data_dir))
+
+
+def closest_sector_peers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The five tickers of its sector that moved most closely with each ticker in 2008-2018."""
+    return patterns.closest_sector_peers(_prices(spark, data_dir), _listings(spark, data_dir))
+
+
+# --- several sources ----------------------------------------------------------------
+
+
+def sector_yearly_trend_strict(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sector yearly trend from strictly validated price lines, stored as a table."""
+    return jobs.sector_yearly_trend_job(
+        read_price_lines(spark, data_dir), read_listing_lines(spark, data_dir), "sector_yearly_trend_strict", validation="strict"
+    )
+
+
+def consolidated_price_history_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Price files and the typed feed merged into table ``consolidated_price_history``."""
+    history = consolidation.consolidated_price_history(read_price_lines(spark, data_dir), _prices(spark, data_dir))
+    return save_table(history, "consolidated_price_history", fmt="parquet")
+
+
+def resolve_company_identities(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The company of every ticker in the typed and the delivered listings."""
+    delivered = listing_csv.read_listings(read_listing_lines(spark, data_dir)).select("ticker", "name")
+    return consolidation.company_identities(_listings(spark, data_dir).select("ticker", "name").unionByName(delivered))
