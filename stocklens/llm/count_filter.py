@@ -33,8 +33,8 @@ SEGMENT_TOKENS = 1 << 18
 BROADCAST_BYTES = 1 << 28
 #: Words that make up at least this part of all tokens are broadcast with their exact counts.
 FREQUENT = 1 / (1 << 17)
-#: Documents on which the weights of word pairs are fitted, at most about this many.
-FIT_DOCUMENTS = 2000
+#: The weights of word pairs are fitted on one in so many training texts, whatever their number.
+FIT_EVERY = 8
 #: Tokens counted or looked up together.
 TOKENS_AT_ONCE = 1 << 20
 
@@ -273,7 +273,10 @@ def _levels(block, finish: Callable | None):
 
 
 def _fit_weights(texts: DataFrame, model: Model) -> np.ndarray:
-    """Weights that make a sample of the training texts likeliest, each token left out of its own counts."""
+    """Weights that make a share of the training texts likeliest, each token left out of its own counts.
+
+    Every level starts from one token for and one against its pairs, so few tokens cannot decide it alone.
+    """
     values, total = model.values, model.total + model.distinct
 
     def compare(rows: pa.Table, tokens: Tokens, words: np.ndarray, pairs: np.ndarray) -> pa.Table:
@@ -283,7 +286,7 @@ def _fit_weights(texts: DataFrame, model: Model) -> np.ndarray:
         (level, ratio), counts = np.unique(np.stack([tokens.before(words), ratio]).astype(np.int64), axis=1, return_counts=True)
         return pa.table({"level": level, "ratio": ratio, "tokens": counts})
 
-    some = F.pmod(F.xxhash64("text"), F.lit(max(1, texts.count() // FIT_DOCUMENTS))) == 0
+    some = F.pmod(F.xxhash64("text"), F.lit(FIT_EVERY)) == 0
     found = _look_up(texts.filter(some), model, compare, "level long, ratio long, tokens long")
     rows = found.groupBy("level", "ratio").agg(F.sum("tokens").alias("tokens")).collect()
     weights = np.zeros(len(values))
@@ -291,7 +294,7 @@ def _fit_weights(texts: DataFrame, model: Model) -> np.ndarray:
         ratios, counts = np.array([(2.0 ** (r.ratio / 4), r.tokens) for r in rows if r.level == level]).T
         weight = 0.5
         for _ in range(100):
-            weight = (counts * weight * ratios / (weight * ratios + 1 - weight)).sum() / counts.sum()
+            weight = (1 + (counts * weight * ratios / (weight * ratios + 1 - weight)).sum()) / (2 + counts.sum())
         weights[level] = min(weight, 0.999)
     return weights
 

@@ -144,10 +144,13 @@ def scan_text(text: bytes) -> Scan:
     joined = b" %b " % b" ".join(words)
     places, phrase_labels = [], []
     for phrase, label in PHRASES.items():
-        wanted, at = b" %b " % phrase.encode(), -1
-        while (at := joined.find(wanted, at + 1)) >= 0:
-            places.append(joined.count(b" ", 0, at))
+        wanted, number, counted = b" %b " % phrase.encode(), 0, 0
+        at = joined.find(wanted)
+        while at >= 0:
+            number, counted = number + joined.count(b" ", counted, at), at
+            places.append(number)
             phrase_labels.append(label)
+            at = joined.find(wanted, at + 1)
     found = [label for label, automaton in automata().items() if b" %b " % automaton.anchor in joined and automaton.accepts(words)]
     return Scan(len(words), sorted(places), sorted(set(phrase_labels)), sorted(found))
 
