@@ -33,8 +33,6 @@ SEGMENT_TOKENS = 1 << 18
 BROADCAST_BYTES = 1 << 28
 #: Words that make up at least this part of all tokens are broadcast with their exact counts.
 FREQUENT = 1 / (1 << 17)
-#: The weights of word pairs are fitted on one in so many training texts, whatever their number.
-FIT_EVERY = 8
 #: Tokens counted or looked up together.
 TOKENS_AT_ONCE = 1 << 20
 
@@ -273,7 +271,7 @@ def _levels(block, finish: Callable | None):
 
 
 def _fit_weights(texts: DataFrame, model: Model) -> np.ndarray:
-    """Weights that make a share of the training texts likeliest, each token left out of its own counts.
+    """Weights that make the training texts likeliest, each token left out of its own counts.
 
     Every level starts from one token for and one against its pairs, so few tokens cannot decide it alone.
     """
@@ -283,11 +281,10 @@ def _fit_weights(texts: DataFrame, model: Model) -> np.ndarray:
         own, before = values[words], values[tokens.before(words)]
         ratio = np.maximum(values[pairs] - 1, 0) / np.maximum(before - 1, 1) / (np.maximum(own, 1) / total)
         ratio = np.where(ratio > 0, np.round(4 * np.log2(np.maximum(ratio, 1e-30))), -1000)
-        (level, ratio), counts = np.unique(np.stack([tokens.before(words), ratio]).astype(np.int64), axis=1, return_counts=True)
-        return pa.table({"level": level, "ratio": ratio, "tokens": counts})
+        both, counts = np.unique((tokens.before(words).astype(np.int64) << 12) + ratio.astype(np.int64) + 2048, return_counts=True)
+        return pa.table({"level": both >> 12, "ratio": (both & 4095) - 2048, "tokens": counts})
 
-    some = F.pmod(F.xxhash64("text"), F.lit(FIT_EVERY)) == 0
-    found = _look_up(texts.filter(some), model, compare, "level long, ratio long, tokens long")
+    found = _look_up(texts, model, compare, "level long, ratio long, tokens long")
     rows = found.groupBy("level", "ratio").agg(F.sum("tokens").alias("tokens")).collect()
     weights = np.zeros(len(values))
     for level in {row.level for row in rows} - {0}:

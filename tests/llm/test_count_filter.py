@@ -66,6 +66,12 @@ def test_pairs_help_on_held_out_texts(spark):
     assert found.s > found.b + 1 and found.s < -math.log10(3)
 
 
+@pytest.mark.parametrize("text", ["w x " * 50, "y z " * 50, "one two three " * 30])
+def test_every_training_text_shapes_the_pair_weights(spark, text):
+    model = train(spark.createDataFrame([(1, text)], "doc_id long, text string"))
+    assert model.weights.max() > 0.5
+
+
 def test_empty_tables(spark):
     docs = spark.createDataFrame([], "doc_id long, text string")
     model = train(docs)
