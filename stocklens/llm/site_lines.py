@@ -12,9 +12,11 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from stocklens.llm.page_copies import near_copies
 from stocklens.operators.staging import stage
 
-MAX_SHARE = 0.05
+#: Most recurring lines are on one to five of a hundred pages of their site.
+MAX_SHARE = 0.01
 MIN_PAGES = 5
 #: Boilerplate lines that are broadcast at most; more are joined by a shuffle.
 BROADCAST_LINES = 100_000
@@ -34,20 +36,24 @@ def boilerplate_lines(docs: DataFrame, host: str = "source", text: str = "text",
     """``(host, line, pages, share)`` of lines on more than ``max_share`` of a host's pages.
 
     A line, given as its hash, must also be on at least ``min_pages`` pages,
-    since on a small site every line has a large share. Pages with equal texts
-    count once, so a page delivered many times does not make its content
-    boilerplate. Pages without a host form a site of their own. Blank lines
+    since on a small site every line has a large share. Pages with equal or
+    nearly equal texts count once, so a page delivered many times does not make
+    its content boilerplate. Pages without a host form a site of their own. Blank lines
     are never boilerplate.
     """
-    pages = docs.select(F.coalesce(F.col(host).cast("string"), F.lit("")).alias("host"), F.xxhash64(text).alias("page"), _lines(text).alias("lines"))
-    totals = pages.groupBy("host").agg(F.count_distinct("page").alias("host_pages"))
-    keys = F.array_distinct(F.transform("lines", _line_key))
+    site = F.coalesce(F.col(host).cast("string"), F.lit(""))
+    pages = docs.select(site.alias("host"), F.xxhash64(site, F.col(text)).alias("page"), F.col(text).alias("text"))
+    copies = stage(near_copies(pages), "near-copies")
+    original = F.coalesce("original", "page")
+    totals = pages.select("host", "page").distinct().join(copies, "page", "left").groupBy("host").agg(F.count_distinct(original).alias("host_pages"))
+    keys = F.array_distinct(F.transform(_lines("text"), _line_key))
     counted = (
         pages.select("host", "page", F.explode(keys).alias("line"))
         .filter("line is not null")
         .distinct()
+        .join(copies, "page", "left")
         .groupBy("host", "line")
-        .agg(F.count(F.lit(1)).alias("pages"))
+        .agg(F.count_distinct(original).alias("pages"))
         .filter(F.col("pages") >= min_pages)
     )
     share = F.col("pages") / F.col("host_pages")

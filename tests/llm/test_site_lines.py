@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import random
 from collections import Counter, defaultdict
 
 import pytest
@@ -41,5 +42,27 @@ def test_equals_plain_counting(spark, monkeypatch, share, least, broadcast):
     assert sorted(map(tuple, found), key=str) == sorted(plain(PAGES, share, least), key=str)
 
 
+def test_line_on_two_of_a_hundred_pages_goes(spark):
+    pages = [(i, f"story {i} of day {i * 7}\nits end {i}" + "\nRead more" * (i % 50 == 0), "site") for i in range(400)]
+    found = drop_boilerplate(spark.createDataFrame(pages, "doc_id long, text string, source string")).filter("dropped_lines > 0")
+    assert sorted(r.document.text for r in found.collect()) == sorted(f"story {i} of day {i * 7}\nits end {i}" for i in range(0, 400, 50))
+
+
+def test_near_copies_count_once(spark):
+    rng = random.Random(4)
+    words = [f"w{i}" for i in range(500)]
+    lines = [rng.choices(words, k=20) for _ in range(10)]
+
+    def copy(i):
+        changed = [list(line) for line in lines]
+        changed[rng.randrange(10)][rng.randrange(20)] = f"changed{i}"
+        return "\n".join(map(" ".join, changed))
+
+    pages = [(i, copy(i), "site") for i in range(60)]
+    pages += [(100 + i, " ".join(rng.choices(words, k=60)) + "\nHome | About", "site") for i in range(60)]
+    rows = drop_boilerplate(spark.createDataFrame(pages, "doc_id long, text string, source string")).select("document.doc_id", "dropped_lines").collect()
+    assert {r.doc_id: r.dropped_lines for r in rows} == {i: int(i >= 100) for i, _, _ in pages}
+
+
 def test_empty_table(spark):
     assert drop_boilerplate(spark.createDataFrame([], "doc_id long, text string, source string")).count() == 0
