@@ -12,7 +12,10 @@ MIT = """The MIT License (MIT) Copyright (c) 2020 Some Holder, Inc. and others
 Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation files (the "Software"),
 to deal in the Software without restriction, including without limitation the rights to use, copy, modify, merge, publish, distribute, sublicense,
 and/or sell copies of the Software, and to permit persons to whom the Software is furnished to do so, subject to the following conditions:
-# The above copyright notice and this permission notice shall be included in all copies or substantial portions of the Software."""
+# The above copyright notice and this permission notice shall be included in all copies or substantial portions of the Software.
+THE SOFTWARE IS PROVIDED "AS IS", WITHOUT WARRANTY OF ANY KIND, EXPRESS OR IMPLIED, INCLUDING BUT NOT LIMITED TO THE WARRANTIES OF MERCHANTABILITY,
+FITNESS FOR A PARTICULAR PURPOSE AND NONINFRINGEMENT. IN NO EVENT SHALL SOME HOLDER BE LIABLE FOR ANY CLAIM, DAMAGES OR OTHER LIABILITY, WHETHER IN AN
+ACTION OF CONTRACT, TORT OR OTHERWISE, ARISING FROM, OUT OF OR IN CONNECTION WITH THE SOFTWARE OR THE USE OR OTHER DEALINGS IN THE SOFTWARE."""
 
 
 @pytest.mark.parametrize(
@@ -35,6 +38,14 @@ def test_templates(text, labels):
     assert scan_text(text.encode()).template_labels == labels
 
 
+@pytest.mark.parametrize("label", ["mit-text", "isc-text", "bsd-text"])
+def test_disclaimers_are_mandatory(label):
+    whole = re.sub("<<.*?>>", " ", re.sub(r"<<var;.*?original=(.*?);.*?>>", r" \1 ", TEMPLATES[label], flags=re.S))
+    assert scan_text(whole.encode()).template_labels == [label]
+    assert scan_text(re.split("THIS SOFTWARE IS PROVIDED|THE SOFTWARE IS PROVIDED", whole)[0].encode()).template_labels == []
+    assert scan_text(whole.replace("BE LIABLE", "BE GLAD").encode()).template_labels == []
+
+
 def test_regions():
     automaton = Automaton("a <<beginOptional>>b <<beginOptional>>c<<endOptional>><<endOptional>> <<var;name=n;original=x;match=.*>> d <<var;name=m;original=y;match=.+>> e f|g")
     accepted = {"a d x e f g", "a b d x y e f g", "a b c d q e f g", "a z z d d e f g", "z a d e e f g"}
