@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from stocklens.llm.balanced_shards import shard_report
 from stocklens.llm.benchmark_overlap import benchmark_passages
 from stocklens.llm.count_filter import in_fold, score_texts
 from stocklens.llm.count_filter import train as train_counts
@@ -22,6 +23,8 @@ from stocklens.sources.tables import read_table
 
 #: Ids appended to each document in record files and in packed sequences.
 RECORD_END_ID, PACKING_END_ID = 2, 0
+#: Shards that documents are dealt to.
+SHARDS = 24
 
 
 def context_limit_totals(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -128,3 +131,8 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return found.select(
         "document.doc_id", in_fold("document.doc_id", 5, 0).alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted")
     )
+
+
+def balanced_shards(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Deals all documents to 24 shards of nearly equal bytes, writes them, and tells where each document lies."""
+    return shard_report(read_table(spark, data_dir, "documents"), new_folder(spark, "document-shards"), SHARDS)
