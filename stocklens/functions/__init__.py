@@ -5,7 +5,6 @@ from stocklens.functions.numeric import (
     is_finite,
     pct_change,
     round_half_up,
-    round_to_long,
     whole_pct,
 )
 from stocklens.functions.parsing import (
@@ -30,7 +29,6 @@ __all__ = [
     "pct_change",
     "plain_double",
     "round_half_up",
-    "round_to_long",
     "strip_line_ends",
     "trend_label",
     "whole_pct",

@@ -7,6 +7,8 @@ mode: divisions and casts that cannot produce a value give NULL instead.
 
 from __future__ import annotations
 
+from decimal import Decimal
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -48,6 +50,28 @@ def stable_mean(x: Column) -> Column:
     return F.coalesce(F.try_divide(exact_sum(x).cast("double"), F.count(x)), F.avg(x))
 
 
+def mean_in_units(total: Column, n: Column, places: int) -> Column:
+    """``total / n`` in units of ``places`` decimals as a bigint, halves away from zero.
+
+    ``total`` is a decimal. Quotient and remainder are taken without rounding,
+    so a mean of exactly half a unit is told from one just below it. NULL
+    without rows, and for totals of 10^18 units or more.
+    """
+    # 17 digits of n leave room for all 18 decimals of the total when both are compared.
+    unit = F.nullif(n, F.lit(0)).cast("decimal(17,0)") * F.lit(str(Decimal(1).scaleb(-places))).cast(f"decimal({places + 1},{places})")
+    size = F.abs(total)
+    units = F.call_function("div", size, unit) + F.when(size % unit >= unit * F.lit("0.5").cast("decimal(1,1)"), 1).otherwise(0)
+    return F.when(size < F.lit(Decimal(10) ** (18 - places)), F.when(total < 0, -units).otherwise(units))
+
+
+def rounded_mean(total: Column, n: Column, places: int, otherwise: Column) -> Column:
+    """The exact mean ``total / n`` rounded half away from zero, as a double.
+
+    Where the total is too large to be exact, the mean ``otherwise`` is rounded.
+    """
+    return F.coalesce(mean_in_units(total, n, places) / F.lit(10.0**places), round_half_up(otherwise, places))
+
+
 def whole_pct(x: Column, rounding: str = "trunc") -> Column:
     """Make a percentage whole, as a bigint.
 
@@ -67,11 +91,6 @@ def round_half_up(x: Column, places: int) -> Column:
     return F.round(x, places)
 
 
-def round_to_long(x: Column) -> Column:
-    """Round half up to a whole number and return it as a bigint."""
-    return F.round(x, 0).try_cast("bigint")
-
-
 def fixed_2(x: Column) -> Column:
     """Text with exactly two decimals, half up, never ``-0.00``; NULL stays NULL."""
     r = F.round(x, 2)

@@ -47,7 +47,8 @@ def quote_summary(quotes: DataFrame, keys: Sequence[str], assume_unique: bool =
 
     Output columns: the keys, ``first_date``, ``first_close``, ``last_date``,
     ``last_close``, ``change_pct`` (unrounded double, NULL when the first close
-    is 0), ``min_close``, ``max_close``, ``avg_volume``, ``volume_sum``,
+    is 0), ``min_close``, ``max_close``, ``avg_volume``, ``volume_sum`` (a decimal,
+    since a busy group's total may exceed a bigint),
     ``close_sum``, ``close_sum_exact`` (the same total as an exact decimal, NULL where it
     does not fit one)
     and ``n_rows``. Unused columns are pruned by the optimizer,
@@ -60,7 +61,7 @@ def quote_summary(quotes: DataFrame, keys: Sequence[str], assume_unique: bool =
         F.min("close").alias("min_close"),
         F.max("close").alias("max_close"),
         F.avg("volume").alias("avg_volume"),
-        F.sum("volume").alias("volume_sum"),
+        F.sum(F.col("volume").cast("decimal(38,0)")).alias("volume_sum"),
         F.sum("close").alias("close_sum"),
         exact_sum(F.col("close")).alias("close_sum_exact"),
         F.count(F.lit(1)).alias("n_rows"),

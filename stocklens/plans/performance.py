@@ -52,7 +52,9 @@ def ticker_performance(
 
 def ticker_year_table(prices: DataFrame) -> DataFrame:
     """Per ticker and calendar year: date range, endpoint closes, unrounded
-    change, volume and close totals and row count, over usable rows."""
+    change, volume and close totals and row count, over usable rows.
+
+    A volume total that does not fit a bigint is NULL."""
     return ticker_year_summary(usable_quotes(prices)).select(
         "ticker",
         "year",
@@ -61,7 +63,7 @@ def ticker_year_table(prices: DataFrame) -> DataFrame:
         "first_close",
         "last_close",
         "change_pct",
-        "volume_sum",
+        F.col("volume_sum").try_cast("bigint").alias("volume_sum"),
         "close_sum",
         "n_rows",
     )

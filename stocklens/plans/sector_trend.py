@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stocklens.functions.numeric import round_half_up, round_to_long, stable_mean
+from stocklens.functions.numeric import exact_sum, mean_in_units, rounded_mean
 from stocklens.operators.endpoints import ticker_year_summary
 from stocklens.operators.listings import attach_attribute
 from stocklens.operators.validity import in_years, usable_quotes
@@ -35,21 +35,22 @@ def trend_from_ticker_years(
     """The three yearly means per ``group`` from ``ticker_year_totals`` rows."""
     joined = attach_attribute(per_ticker, listings, group)
     agg = joined.groupBy(group, "year").agg(
-        F.avg("volume_sum").alias("_volume"),
-        stable_mean(F.col("change_pct")).alias("_change"),
+        F.sum("volume_sum").alias("_volume"),
+        F.count(F.lit(1)).alias("_tickers"),
+        exact_sum(F.col("change_pct")).alias("_change"),
+        F.avg("change_pct").alias("_change_mean"),
+        F.count("change_pct").alias("_changes"),
         F.when(F.count("close_sum_exact") == F.count(F.lit(1)), F.try_sum("close_sum_exact")).alias("_exact"),
         F.sum("close_sum").alias("_close_sum"),
         F.sum("n_rows").alias("_rows"),
     )
+    volume, tickers, rows = F.col("_volume"), F.col("_tickers"), F.col("_rows")
     return agg.select(
         group,
         "year",
-        round_to_long(F.col("_volume")).alias("avg_annual_volume"),
-        round_half_up(F.col("_change"), 2).alias("avg_change_pct"),
-        F.coalesce(
-            F.round(F.try_divide(F.col("_exact"), F.col("_rows")), 2).cast("double"),
-            round_half_up(F.col("_close_sum") / F.col("_rows"), 2),
-        ).alias("avg_close"),
+        F.coalesce(mean_in_units(volume, tickers, 0), F.round(F.try_divide(volume, tickers)).try_cast("bigint")).alias("avg_annual_volume"),
+        rounded_mean(F.col("_change"), F.col("_changes"), 2, F.col("_change_mean")).alias("avg_change_pct"),
+        rounded_mean(F.col("_exact"), rows, 2, F.col("_close_sum") / rows).alias("avg_close"),
     )
 
 
@@ -64,10 +65,10 @@ def group_yearly_trend(
 
     Prices are reduced to one row per ticker and year before the listing
     join, so the join and the final aggregation handle per-ticker rows, not
-    daily rows. ``avg_annual_volume`` is rounded half up to a whole number;
+    daily rows. ``avg_annual_volume`` is rounded to a whole number;
     ``avg_change_pct`` (the mean of non-null changes) and ``avg_close``
-    (total close over total rows, summed exactly as decimals so that the
-    half-up rounding does not depend on summation order) to two places.
+    (total close over total rows) to two places. Means are taken from exact
+    decimal totals, and halves are rounded away from zero.
     """
     quotes = in_years(usable_quotes(prices), first_year, last_year)
     return trend_from_ticker_years(ticker_year_totals(quotes), listings, group)
