@@ -8,9 +8,12 @@ modification time.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+#: Files up to this size are read as one value each; larger ones in blocks.
+WHOLE_FILE_BYTES = 64 << 20
+
 
 def relative_name(path: F.Column, root: str | None) -> F.Column:
     """``path`` made relative to the folder ``root`` (any URI scheme ignored)."""
@@ -49,22 +52,54 @@ def lines_of_whole_files(raw: DataFrame, root: str | None = None) -> DataFrame:
     )
 
 
+def numbered_lines_of_blocks(raw: DataFrame, root: str | None = None) -> DataFrame:
+    """Number the lines of splittable text, whose files are read by several tasks each.
+
+    A first pass counts the lines of every block of a file. A line's number is
+    the count of all blocks before its own, plus its place in the block: a
+    task reads a block from beginning to end, so its running ids are in line
+    order. The count table has a row per block, thousands of times fewer than
+    lines. Should the two passes not cut files alike, the job stops.
+    """
+    lines = raw.select(
+        F.col("_metadata.file_path").alias("path"),
+        F.col("_metadata.file_block_start").alias("block"),
+        F.monotonically_increasing_id().alias("id"),
+        F.col("value").alias("line"),
+        relative_name(file_path(), root).alias("file_name"),
+        F.col("_metadata.file_modification_time").alias("arrived_at"),
+    )
+    blocks = lines.groupBy("path", "block").agg(F.count(F.lit(1)).alias("lines"), F.min("id").alias("first_id"))
+    before = F.sum("lines").over(Window.partitionBy("path").orderBy("block")) - F.col("lines")
+    starts = blocks.select("path", "block", "first_id", "lines", before.alias("before"))
+    place = F.col("id") - F.col("first_id")
+    number = F.when(place.between(0, F.col("lines") - 1), F.col("before") + place + 1)
+    changed = F.raise_error(F.concat(F.lit("blocks changed while reading "), F.col("path")))
+    return lines.join(starts, ["path", "block"], "left").select(
+        "file_name", F.coalesce(number, changed.cast("bigint")).alias("line_no"), "line", "arrived_at"
+    )
+
+
 def read_delivered_lines(
-    spark: SparkSession, path: str, numbered: bool = True, relative: bool = False
+    spark: SparkSession, path: str, numbered: bool = True, relative: bool = False, whole_file_bytes: int = WHOLE_FILE_BYTES
 ) -> DataFrame:
     """Raw lines of every file under ``path`` (searched recursively).
 
-    With ``numbered`` each file is read as one value and split into lines,
-    which gives exact 1-based line numbers (a delivered file is one month
-    of quotes, so a file fits one task). Without it, files are read as
-    splittable text, which suits very large files; ``line_no`` is then NULL.
+    With ``numbered`` lines have their exact 1-based numbers. Files of up to
+    ``whole_file_bytes`` are then read as one value each and split into
+    lines; larger ones are read in blocks by several tasks, in two passes.
+    Without it all files are read as splittable text, once, and ``line_no``
+    is NULL. Splittable text leaves out a byte-order mark at a file's start.
     With ``relative`` file names are given relative to ``path``.
     """
     root = path if relative else None
     reader = spark.read.option("recursiveFileLookup", "true")
-    if numbered:
-        return lines_of_whole_files(reader.text(path, wholetext=True), root)
     raw = reader.text(path, lineSep="\n")
+    if numbered:
+        # The size is known from the listing, so each side opens only its own files.
+        small = reader.text(path, wholetext=True).filter(F.col("_metadata.file_size") <= whole_file_bytes)
+        large = raw.filter(F.col("_metadata.file_size") > whole_file_bytes)
+        return lines_of_whole_files(small, root).unionByName(numbered_lines_of_blocks(large, root))
     return raw.select(
         relative_name(file_path(), root).alias("file_name"),
         F.lit(None).cast("bigint").alias("line_no"),

@@ -49,3 +49,30 @@ def test_file_names_and_line_ends(spark, scratch_dir):
         found = read_delivered_lines(spark, root, numbered=numbered, relative=True).select("file_name", "line").collect()
         lines = {line.removesuffix("\r") for _, line in found}
         assert {name for name, _ in found} == {"a b%.csv", "c+d%20.csv"} and lines == {"one\rstill one", "two"}
+
+
+def test_one_file_is_numbered_by_several_tasks(spark, scratch_dir):
+    root = os.path.join(scratch_dir, "incoming")
+    os.makedirs(root)
+    texts = {
+        "long.csv": "".join(f"line {i} {'x' * (i * 7 % 90)}\r\n\n" for i in range(4000)),
+        "one line.csv": "y" * 50_000,
+        "no final break.csv": "\n" * 3000 + "last",
+        "small.csv": "a\n\nb\n",
+        "empty.csv": "",
+    }
+    for name, text in texts.items():
+        with open(os.path.join(root, name), "w", newline="") as out:
+            out.write(text)
+    expected = {(name, i + 1, line) for name, text in texts.items() for i, line in enumerate(text.removesuffix("\n").split("\n") if text else [])}
+    split = "spark.sql.files.maxPartitionBytes"
+    before = spark.conf.get(split)
+    spark.conf.set(split, 7000)
+    try:
+        lines = read_delivered_lines(spark, root, relative=True, whole_file_bytes=1000)
+        found = lines.select("file_name", "line_no", "line").collect()
+        raw = spark.read.text(os.path.join(root, "long.csv"), lineSep="\n")
+        assert raw.select(F.spark_partition_id()).distinct().count() > 10
+    finally:
+        spark.conf.set(split, before)
+    assert len(found) == len(expected) and {(row.file_name, row.line_no, row.line) for row in found} == expected
