@@ -1,10 +1,8 @@
-"""Join-based forms of the endpoint and year alignment steps.
+"""Closes looked up on given dates, and yearly values lined up side by side.
 
-The analyses compute first and last closes with one aggregation and pivot
-years inside an aggregate; these operators express the same steps as
-equi-joins, the way a SQL engine without ``min_by`` or struct ordering
-would. They are useful for querying an existing table of date bounds, and
-the tests hold them equal to the aggregate forms.
+The analyses compute first and last closes with one aggregation; the look-ups
+here serve an existing table of date bounds, and the tests hold them equal to
+the aggregate forms.
 """
 
 from __future__ import annotations
@@ -14,6 +12,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from stocklens.operators.validity import on_days_of
+
 
 def close_on(keys: DataFrame, prices: DataFrame, date_col: str, pick: str = "min") -> DataFrame:
     """The close of each key row on its date ``date_col``.
@@ -21,9 +21,10 @@ def close_on(keys: DataFrame, prices: DataFrame, date_col: str, pick: str = "min
     ``keys`` has ``ticker``, ``date_col`` and any other columns; ``prices``
     has ``ticker``, ``date`` and ``close``. Several prices on one date are
     reduced with ``pick`` (``min`` for a first close, ``max`` for a last),
-    so the result has one row per key row.
+    so the result has one row per key row. Only prices of the keys' days are
+    read and shuffled.
     """
-    daily = prices.groupBy("ticker", "date").agg(
+    daily = on_days_of(prices, keys.select(date_col)).groupBy("ticker", "date").agg(
         (F.min("close") if pick == "min" else F.max("close")).alias("close")
     )
     return keys.join(
@@ -51,15 +52,13 @@ def endpoint_closes_by_join(quotes: DataFrame, keys: Sequence[str] = ("ticker",)
     return pair_endpoints(firsts, lasts, keys)
 
 
-def align_years(company_years: DataFrame, years: Sequence[int], value: str = "value") -> DataFrame:
-    """One row per name with a value column per year, by joining one slice per year.
+def align_years(company_years: DataFrame, years: Sequence[int], value: str = "value", key: str = "name") -> DataFrame:
+    """One row per name with a column ``change_<year>`` for each year, side by side.
 
-    ``company_years`` has ``name``, ``year`` and ``value``; names missing a
-    year are dropped by the inner joins, which is the completeness rule for
-    companies.
+    ``company_years`` has one row per ``key`` and ``year`` with a ``value``.
+    Names without a value in any of the years are left out, which is the
+    completeness rule for companies. One aggregation by name lines up all
+    years, however many they are.
     """
-    out = None
-    for y in years:
-        part = company_years.filter(F.col("year") == y).select("name", F.col(value).alias(f"change_{y}"))
-        out = part if out is None else out.join(part, "name", "inner")
-    return out
+    columns = [F.max(F.when(F.col("year") == y, F.col(value))).alias(f"change_{y}") for y in years]
+    return company_years.filter(F.col("year").isin(list(years))).groupBy(key).agg(*columns).dropna(subset=[f"change_{y}" for y in years])

@@ -39,3 +39,13 @@ def in_years(df: DataFrame, first_year: int, last_year: int, col: str = "date")
     Written as a date range rather than ``year(date)`` so that it pushes down.
     """
     return in_date_range(df, dt.date(first_year, 1, 1), dt.date(last_year, 12, 31), col)
+
+
+def on_days_of(df: DataFrame, days: DataFrame, col: str = "date") -> DataFrame:
+    """Rows dated on one of the days in the only column of ``days``.
+
+    The calendar bounds the number of days, so they are fetched when this is
+    called and become literals: the scan of ``df`` skips other days, and no
+    row is moved to find its day.
+    """
+    return df.filter(F.col(col).isin([row[0] for row in days.distinct().collect() if row[0] is not None]))

@@ -139,3 +139,26 @@ def closest_sector_peers(
     found = met.groupBy("sector", "a", "b").applyInPandas(compare, "sector string, ticker string, peer string, correlation double, n_months long")
     best = Window.partitionBy("sector", "ticker").orderBy(F.desc("correlation"), "peer")
     return found.withColumn("rank", F.row_number().over(best)).filter(F.col("rank") <= k).select("sector", "ticker", "rank", "peer", "correlation", "n_months")
+
+
+def ticker_market_risk(prices: DataFrame, first_year: int = FIRST_YEAR, last_year: int = LAST_YEAR, least_months: int = 24) -> DataFrame:
+    """How strongly each ticker's monthly returns vary, and how far they follow the market's.
+
+    The market's return in a month is the mean over all tickers. ``beta`` is
+    NULL where the market's returns in a ticker's months are all equal.
+    """
+    months = monthly_returns(prices, first_year, last_year).select("ticker", F.inline(F.arrays_zip("months", "returns"))).toDF("ticker", "month", "change")
+    # One row per month, so the calendar bounds this table.
+    market = months.groupBy("month").agg(stable_mean(F.col("change")).alias("market"))
+    spread = F.when(F.min("market") < F.max("market"), F.var_samp("market"))
+    risk = months.join(F.broadcast(market), "month").groupBy("ticker").agg(
+        F.count(F.lit(1)).alias("n_months"),
+        (F.stddev_samp("change") * F.sqrt(F.lit(12.0))).alias("volatility"),
+        (F.covar_samp("change", "market") / spread).alias("beta"),
+        F.min(F.struct("change", "month")).alias("worst"),
+    )
+    month = F.col("worst.month") - 1
+    first_day = F.make_date(F.floor(month / 12).cast("int"), (month % 12 + 1).cast("int"), F.lit(1))
+    return risk.filter(F.col("n_months") >= least_months).select(
+        "ticker", "n_months", "volatility", "beta", F.col("worst.change").alias("worst_return"), first_day.alias("worst_month")
+    )

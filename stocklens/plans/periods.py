@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 
 from stocklens.functions.numeric import pct_change, whole_pct
 from stocklens.operators.endpoints import quote_summary
-from stocklens.operators.validity import DateLike, in_date_range, usable_quotes
+from stocklens.operators.staging import stage
+from stocklens.operators.validity import DateLike, in_date_range, on_days_of, usable_quotes
 
 
 def is_weekday(date: Column) -> Column:
@@ -54,13 +55,13 @@ def common_period_returns(prices: DataFrame, periods: DataFrame) -> DataFrame:
 
     ``periods`` has ``period_start`` and ``period_end``. A ticker without a
     usable quote on one of the days has a NULL close there and no change;
-    one without either has no row. Only quotes of the periods' end days are
-    aggregated, before they are shuffled by ticker.
+    one without either has no row. Only quotes of the periods' end days are read; they are
+    reduced to one row per ticker and day before they meet the periods.
     """
-    ends = periods.distinct().select("*", F.explode(F.array_distinct(F.array("period_start", "period_end"))).alias("date"))
-    quotes = usable_quotes(prices).select("ticker", "date", "close").join(ends, "date")
-    closes = quotes.groupBy("period_start", "period_end", "ticker").agg(
-        F.min(F.when(F.col("date") == F.col("period_start"), F.col("close"))).alias("start_close"),
-        F.max(F.when(F.col("date") == F.col("period_end"), F.col("close"))).alias("end_close"),
+    ends = stage(periods.distinct(), "periods").select("*", F.explode(F.array_distinct(F.array("period_start", "period_end"))).alias("date"))
+    daily = on_days_of(usable_quotes(prices), ends.select("date")).groupBy("ticker", "date").agg(F.min("close").alias("low"), F.max("close").alias("high"))
+    closes = daily.join(ends, "date").groupBy("period_start", "period_end", "ticker").agg(
+        F.min(F.when(F.col("date") == F.col("period_start"), F.col("low"))).alias("start_close"),
+        F.max(F.when(F.col("date") == F.col("period_end"), F.col("high"))).alias("end_close"),
     )
     return closes.withColumn("change_pct", pct_change(F.col("start_close"), F.col("end_close")))

@@ -7,9 +7,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
-from stocklens.functions.numeric import is_finite
+from stocklens.functions.numeric import is_finite, pct_change
 from stocklens.functions.parsing import is_alphanumeric
-from stocklens.operators.versions import current_versions
+from stocklens.operators.versions import VERSION_ORDER, current_versions
 from stocklens.plans import performance, sector_trend
 from stocklens.sources.sinks import save_table
 
@@ -170,3 +170,27 @@ def near_duplicate_company_names(listings: DataFrame) -> DataFrame:
         .filter(F.col("n_names") >= 2)
         .select("name_key", "names", "n_names", "tickers")
     )
+
+
+def restated_yearly_changes(prices: DataFrame) -> DataFrame:
+    """Yearly ticker changes that quotes recorded after the year's figures were published have altered.
+
+    A year's figures are published from the rows recorded before 1 February
+    (UTC) of the next year. Both the published and the current change come
+    from one pass: each day keeps its current version among all rows, and
+    among those recorded in time. A version without a usable close and volume
+    is not replaced by an older one.
+    """
+    published = F.unix_date(F.make_date(F.year("date") + 1, F.lit(2), F.lit(1))).cast("bigint") * 86_400_000_000
+    version = F.struct(*VERSION_ORDER)
+    days = prices.groupBy("ticker", "date").agg(
+        F.max(version).alias("current"), F.max(F.when(F.unix_micros("recorded_at") < published, version)).alias("published")
+    )
+
+    def change(side: str) -> F.Column:
+        close = F.col(f"{side}.close")
+        quoted = F.when(is_finite(close) & F.col(f"{side}.volume").isNotNull(), F.struct("date", close.alias("close")))
+        return pct_change(F.min(quoted)["close"], F.max(quoted)["close"])
+
+    yearly = days.groupBy("ticker", F.year("date").alias("year")).agg(change("published").alias("published_change_pct"), change("current").alias("current_change_pct"))
+    return yearly.filter(~F.col("published_change_pct").eqNullSafe(F.col("current_change_pct")))

@@ -15,15 +15,19 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
+from stocklens.operators.staging import new_folder
 from stocklens.plans import (
+    activity_totals,
     consolidation,
     deliveries,
     estimates,
     jobs,
+    listing_history,
     patterns,
     performance,
     periods,
     price_paths,
+    price_series,
     quality,
     reports,
     sector_trend,
@@ -36,6 +40,7 @@ from stocklens.sources import price_lines as price_csv
 from stocklens.sources.sinks import output_root, save_table, write_text
 from stocklens.sources.tables import (
     read_listing_lines,
+    read_listing_snapshots,
     read_price_lines,
     read_stock_listings,
     read_stock_prices,
@@ -167,6 +172,11 @@ def company_annual_change(spark: SparkSession, data_dir: str) -> DataFrame:
     return shared_trend.company_annual_change(_prices(spark, data_dir), _listings(spark, data_dir))
 
 
+def company_trends_side_by_side(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each company's whole-percent changes of 2016, 2017 and 2018 in one row."""
+    return shared_trend.company_trends_side_by_side(_prices(spark, data_dir), _listings(spark, data_dir), shared_trend.TREND_YEARS)
+
+
 # --- versions, repeats and listing gaps ---------------------------------------------
 
 
@@ -499,3 +509,53 @@ def resolve_company_identities(spark: SparkSession, data_dir: str) -> DataFrame:
     """The company of every ticker in the typed and the delivered listings."""
     delivered = listing_csv.read_listings(read_listing_lines(spark, data_dir)).select("ticker", "name")
     return consolidation.company_identities(_listings(spark, data_dir).select("ticker", "name").unionByName(delivered))
+
+
+# --- listings over time, and what later rows changed ---------------------------------
+
+
+def listing_history_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The periods of every ticker's names, exchanges and sectors, stored as table ``listing_history``."""
+    return save_table(listing_history.listing_periods(read_listing_snapshots(spark, data_dir)), "listing_history", fmt="parquet")
+
+
+def quotes_as_listed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every quote with the company name and sector its ticker had on that day."""
+    return listing_history.quotes_as_listed(_prices(spark, data_dir), read_listing_snapshots(spark, data_dir))
+
+
+def survivorship_bias(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The market's mean change in each year of 2008-2018, with and without tickers that vanished since."""
+    return listing_history.survivorship_bias(_prices(spark, data_dir), read_listing_snapshots(spark, data_dir))
+
+
+def restated_yearly_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Yearly ticker changes that late or corrected quotes altered after publication."""
+    return quality.restated_yearly_changes(_prices(spark, data_dir))
+
+
+def trading_activity_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Yearly trading totals at four levels, stored from the rows recorded before 2015 and extended by the later ones."""
+    prices, root = _prices(spark, data_dir), new_folder(spark, "trading-activity")
+    later = prices["recorded_at"] >= "2015-01-01"
+    for version, batch in enumerate([prices.filter(~later), prices.filter(later)]):
+        activity_totals.extend_activity(batch, root, version)
+    return activity_totals.activity_totals(activity_totals.stored_activity(spark, root), _listings(spark, data_dir))
+
+
+# --- series of closes ------------------------------------------------------------------
+
+
+def bull_bear_phases(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every ticker's bull and bear phases, which turn after a move of 20 %."""
+    return price_series.bull_bear_phases(_prices(spark, data_dir))
+
+
+def similar_price_paths(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 20 tickers that once ran most like the index trust's last 60 quotes of 2018."""
+    return price_series.similar_price_paths(_prices(spark, data_dir), "VTX", "2018-12-31")
+
+
+def ticker_market_risk(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Volatility, market beta and worst month of every ticker over 2008-2018."""
+    return patterns.ticker_market_risk(_prices(spark, data_dir))

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from stocklens.functions.numeric import stable_mean, whole_pct
 from stocklens.operators.endpoints import ticker_year_summary, yearly_changes_wide
+from stocklens.operators.joins import align_years
 from stocklens.operators.listings import listing_pairs, unambiguous_name_pairs
 from stocklens.operators.trends import company_means, equal_value_groups
 from stocklens.operators.validity import in_years, usable_quotes
@@ -148,6 +149,16 @@ def company_annual_change(
     )
 
 
+def company_trends_side_by_side(prices: DataFrame, listings: DataFrame, years: Sequence[int], rounding: str = "trunc") -> DataFrame:
+    """``company_annual_change`` of the given years as one row per company that has all of them.
+
+    Only prices from the first to the last of the years are read. Columns:
+    ``name`` and ``change_<year>`` in the given order.
+    """
+    yearly = company_annual_change(in_years(prices, min(years), max(years)), listings, rounding)
+    return align_years(yearly, years, "change_pct")
+
+
 def same_trend_companies_rolling(
     prices: DataFrame,
     listings: DataFrame,

@@ -12,6 +12,7 @@ PRICES = "stock_prices"
 LISTINGS = "stock_listings"
 PRICE_LINES = "price_lines"
 LISTING_LINES = "listing_lines"
+LISTING_SNAPSHOTS = "listing_snapshots"
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -43,3 +44,8 @@ def read_price_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 def read_listing_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Raw lines of delivered listing files: file_name, line_no, line, arrived_at."""
     return read_table(spark, data_dir, LISTING_LINES)
+
+
+def read_listing_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly exports of all listings: ticker, exchange, name, sector, industry, snapshot_date."""
+    return read_table(spark, data_dir, LISTING_SNAPSHOTS)
