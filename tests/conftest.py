@@ -11,7 +11,7 @@ import duckdb
 import pytest
 from pyspark.sql import SparkSession
 
-TABLES = ("stock_prices", "stock_listings", "price_lines", "listing_lines")
+TABLES = ("stock_prices", "stock_listings", "price_lines", "listing_lines", "listing_snapshots")
 
 
 def data_root() -> str:
