@@ -11,8 +11,6 @@ shape.
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession
 
 from stocklens.operators.staging import new_folder
@@ -34,11 +32,11 @@ from stocklens.plans import (
     shared_trend,
     trend_graph,
 )
-from stocklens.session import checkpoint_root
 from stocklens.sources import listing_lines as listing_csv
 from stocklens.sources import price_lines as price_csv
 from stocklens.sources.sinks import output_root, save_table, write_text
 from stocklens.sources.tables import (
+    delivery_id,
     read_listing_lines,
     read_listing_snapshots,
     read_price_lines,
@@ -183,14 +181,17 @@ def company_trends_side_by_side(spark: SparkSession, data_dir: str) -> DataFrame
 def current_daily_quotes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The latest recorded version of each ticker and date, with its version count.
 
-    The feed is upserted by ticker and date into a fresh current-version
-    table (partitioned by month) under the shared checkpoint folder, and the
-    table is returned. The target is new on every call, so the one-off load
-    needs no staging.
+    The feed is upserted by ticker and date into a stored table, partitioned
+    by month: first the rows recorded before 2015, then the later ones. The
+    table belongs to the files it was made from, so a second call over the
+    same files finds both batches done and reads what is there.
     """
-    target = f"{checkpoint_root(spark)}/current_daily_quotes-{uuid.uuid4().hex[:10]}"
-    upsert.upsert_batch(_prices(spark, data_dir), 0, target, None)
-    return upsert.read_current_quotes(spark, target)
+    prices = _prices(spark, data_dir)
+    root = f"{output_root(spark)}/current_daily_quotes/{delivery_id(prices)}"
+    later = prices["recorded_at"] >= "2015-01-01"
+    for batch_id, batch in enumerate([prices.filter(~later), prices.filter(later)]):
+        upsert.upsert_batch(batch, batch_id, f"{root}/target", f"{root}/staging")
+    return upsert.read_current_quotes(spark, f"{root}/target")
 
 
 def ticker_performance_current(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,6 +7,7 @@ date filters into the Parquet scan of whichever query uses it.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 PRICES = "stock_prices"
 LISTINGS = "stock_listings"
@@ -49,3 +50,10 @@ def read_listing_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 def read_listing_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monthly exports of all listings: ticker, exchange, name, sector, industry, snapshot_date."""
     return read_table(spark, data_dir, LISTING_SNAPSHOTS)
+
+
+def delivery_id(table: DataFrame) -> str:
+    """A name for the files behind a table, which changes when a file is added, removed or replaced."""
+    file = F.xxhash64("_metadata.file_path", "_metadata.file_size", "_metadata.file_modification_time")
+    found = table.select(file.alias("file")).distinct().agg(F.count(F.lit(1)), F.bit_xor("file")).first()
+    return f"{found[0]}-{(found[1] or 0) % 2**64:016x}"

@@ -14,7 +14,7 @@ Three shapes are used:
   daily rows is a streaming aggregation whose state lives in the state
   store (RocksDB in sessions from ``session.build_session``); each batch
   finishes the analysis from that state with ordinary batch operators and
-  replaces the result folder. A replayed batch rewrites the same result.
+  publishes the result as a new version, so readers always see a whole one.
 * **Upsert** (``start_current_quotes``): see ``streaming.upsert``.
 """
 
@@ -24,10 +24,12 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from stocklens import schemas
 from stocklens.sources.files import lines_of_whole_files
 from stocklens.sources.price_lines import read_prices, rejected_price_lines
+from stocklens.sources.published import latest_version, publish
 
 
 def delivered_line_stream(
@@ -49,7 +51,16 @@ def delivered_line_stream(
     return lines_of_whole_files(reader.load(landing_dir), landing_dir)
 
 
-def _trigger(writer, available_now: bool, interval: str | None):
+def line_table_stream(spark: SparkSession, path: str, files_per_batch: int | None = None) -> DataFrame:
+    """A stream of raw lines from Parquet files of the columns in ``schemas.LINES``, as a collector appends them."""
+    reader = spark.readStream.schema(schemas.LINES)
+    if files_per_batch:
+        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    return reader.parquet(path)
+
+
+def with_trigger(writer: DataStreamWriter, available_now: bool = False, interval: str | None = None) -> DataStreamWriter:
+    """A stream writer that handles what is there and stops, or starts a batch every ``interval``."""
     if available_now:
         return writer.trigger(availableNow=True)
     if interval:
@@ -74,14 +85,14 @@ def start_price_ingest(
     """
     valid = read_prices(lines, "required", keep=("arrived_at",))
     rejected = rejected_price_lines(lines)
-    rows = _trigger(
+    rows = with_trigger(
         valid.writeStream.format("parquet")
         .option("path", table_path)
         .option("checkpointLocation", f"{checkpoint_dir}/rows"),
         available_now,
         interval,
     ).start()
-    quarantine = _trigger(
+    quarantine = with_trigger(
         rejected.writeStream.format("parquet")
         .option("path", quarantine_path)
         .option("checkpointLocation", f"{checkpoint_dir}/quarantine"),
@@ -101,21 +112,24 @@ def start_maintained_result(
 ) -> StreamingQuery:
     """Keep ``finish(state)`` stored at ``result_path``, refreshed every batch.
 
+    Read it with ``sources.published.read_published``.
+
     ``state`` is a streaming aggregation; in complete mode each batch sees
     all of its groups, and ``finish`` turns them into the final result with
     batch operators (joins with static tables, further aggregation,
-    ordering) before the folder is replaced.
+    ordering) before it is published.
     """
 
-    def publish(batch: DataFrame, batch_id: int) -> None:
-        finish(batch).write.mode("overwrite").parquet(result_path)
+    def refresh(batch: DataFrame, batch_id: int) -> None:
+        latest = latest_version(batch.sparkSession, result_path)
+        publish(finish(batch), result_path, 0 if latest is None else latest + 1)
 
     writer = (
         state.writeStream.outputMode("complete")
-        .foreachBatch(publish)
+        .foreachBatch(refresh)
         .option("checkpointLocation", checkpoint_dir)
     )
-    return _trigger(writer, available_now, interval).start()
+    return with_trigger(writer, available_now, interval).start()
 
 
 def start_monthly_volume(
@@ -148,4 +162,4 @@ def start_monthly_volume(
         .option("path", result_path)
         .option("checkpointLocation", checkpoint_dir)
     )
-    return _trigger(writer, available_now, interval).start()
+    return with_trigger(writer, available_now, interval).start()

@@ -12,7 +12,8 @@ micro-batch:
 
 Step 3 is skipped when the staging folder of that batch id is already
 complete, so a batch replayed after a failure between steps 3 and 4 never
-merges its rows twice; step 4 is idempotent. Staged batches are kept for
+merges its rows twice; step 4 is idempotent, and is followed by a note that the
+batch is done, after which a replay does nothing. Staged batches are kept for
 inspection and can be removed by the operator once the target has moved on.
 """
 
@@ -85,7 +86,9 @@ def upsert_batch(
             raise ValueError("an existing target needs a staging folder for safe replays")
         _replace_months(_by_month(current_versions(batch)), target_path)
         return
-    staged = f"{staging_root}/batch={batch_id}"
+    staged, done = f"{staging_root}/batch={batch_id}", f"{staging_root}/done={batch_id}"
+    if _complete(spark, done):
+        return
     if not _complete(spark, staged):
         current = _existing(spark, target_path)
         if current is None:
@@ -97,6 +100,7 @@ def upsert_batch(
             merged = merge_versions(touched, batch)
         _by_month(merged).write.mode("overwrite").parquet(staged)
     _replace_months(spark.read.parquet(staged), target_path)
+    spark.range(1).coalesce(1).write.mode("overwrite").parquet(done)
 
 
 def start_current_quotes(

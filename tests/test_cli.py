@@ -6,6 +6,7 @@ import os
 
 from stocklens.__main__ import main
 from stocklens.plans.performance import ticker_performance
+from stocklens.sources.published import read_published
 from tests.fixtures import LISTINGS_CSV, PRICES_CSV, golden_prices
 
 
@@ -52,7 +53,7 @@ def test_live_ranking_command(spark, scratch_dir):
     out = os.path.join(scratch_dir, "live")
     main(["live-ranking", "--landing", os.path.dirname(landing), "--output", out,
           "--checkpoint", os.path.join(scratch_dir, "ck"), "--available-now"], spark)
-    got = {tuple(r) for r in spark.read.parquet(out).collect()}
+    got = {tuple(r) for r in read_published(spark, out).collect()}
     assert got == {tuple(r) for r in ticker_performance(golden_prices(spark)).collect()}
 
 
