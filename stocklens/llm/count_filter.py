@@ -12,14 +12,14 @@ are scored in several passes, each with a block of segments.
 from __future__ import annotations
 
 import math
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import BinaryType, StructField, StructType
+from pyspark.sql.types import BinaryType, DoubleType, StructField, StructType
 
 from stocklens.operators.staging import stage
 
@@ -36,6 +36,9 @@ FREQUENT = 1 / (1 << 17)
 #: Tokens counted or looked up together.
 TOKENS_AT_ONCE = 1 << 20
 
+#: What the score of a stored text is returned with.
+SCORED = ("row", "_id", "n_tokens", "n_frequent", "base")
+
 END = b""
 PAIR, SPREAD = np.uint64(0x9E3779B97F4A7C15), np.uint64(0xC2B2AE3D27D4EB4F)
 
@@ -209,7 +212,25 @@ class Model(NamedTuple):
 
 
 def train(docs: DataFrame, text: str = "text") -> Model:
-    """Counts every word and word pair of all texts; a null text is empty."""
+    """Counts every word and word pair of all texts, and weighs pairs against words; a null text is empty."""
+    model = count_texts(docs, text)
+    return model._replace(weights=_fit_weights(look_up(docs, model, [], text), model))
+
+
+def train_and_score(docs: DataFrame, held_out: Column, id_column: str = "doc_id", text: str = "text") -> tuple[Model, DataFrame]:
+    """A model of the rows that are not ``held_out``, and the scores of all rows.
+
+    The same as ``train`` followed by ``score_texts``, but every text is
+    looked up in the filter once only.
+    """
+    model = count_texts(docs.filter(~held_out), text)
+    found = look_up(docs.withColumns({"_id": F.col(id_column), "_held_out": held_out}), model, ["_id", "_held_out"], text)
+    model = model._replace(weights=_fit_weights(found.filter("NOT _held_out"), model))
+    return model, _scores(found, model)
+
+
+def count_texts(docs: DataFrame, text: str = "text") -> Model:
+    """A model that has counted every word and word pair, and still ignores pairs."""
     texts = docs.select(F.col(text).alias("text"))
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -223,8 +244,7 @@ def train(docs: DataFrame, text: str = "text") -> Model:
     thresholds = level_counts(largest)
     segments = stage(_build_filter(texts, bits, thresholds), "count-filter")
     values = np.concatenate([[0.0], np.sqrt(thresholds[:-1] * (thresholds[1:] - 1.0)), thresholds[-1:]])
-    model = Model(words, total, distinct, segments, bits, values, np.zeros(len(values)), {})
-    return model._replace(weights=_fit_weights(texts, model)) if total else model
+    return Model(words, total, distinct, segments, bits, values, np.zeros(len(values)), {})
 
 
 def _block(model: Model, first: int, count: int):
@@ -237,7 +257,7 @@ def _block(model: Model, first: int, count: int):
     return model.blocks[first]
 
 
-def _look_up(rows: DataFrame, model: Model, finish: Callable, schema: str) -> DataFrame:
+def _look_up(rows: DataFrame, model: Model, finish: Callable, schema: StructType) -> DataFrame:
     """Levels of all words and pairs of each row's text, handed to ``finish(rows, tokens, words, pairs)``."""
     at_once = max(1, BROADCAST_BYTES >> (SEGMENT_BITS - 3))
     firsts = range(0, 1 << model.bits, at_once)
@@ -270,22 +290,68 @@ def _levels(block, finish: Callable | None):
     return find
 
 
-def _fit_weights(texts: DataFrame, model: Model) -> np.ndarray:
+def look_up(docs: DataFrame, model: Model, keep: Sequence[str], text: str = "text") -> DataFrame:
+    """What the model knows of every row's text, stored: all that fitting and scoring need of it.
+
+    Adds to the columns ``keep`` a ``row`` number, ``n_tokens``, the number of
+    frequent tokens and the sum of their logarithms (``base``), the hashes of
+    ``rare`` tokens, and ``levels``: a byte for each token, then one for each pair.
+    """
+    frequent = model.words.filter(F.col("count") >= max(1.0, model.total * FREQUENT)).toPandas()
+    order = np.argsort(frequent["word"].to_numpy(np.int64).view(np.uint64))
+    known = frequent["word"].to_numpy(np.int64).view(np.uint64)[order]
+    logs = np.log10(frequent["count"].to_numpy(np.float64)[order] + 1)
+
+    def finish(rows: pa.Table, tokens: Tokens, words: np.ndarray, pairs: np.ndarray) -> pa.Table:
+        at = np.minimum(np.searchsorted(known, tokens.words), max(len(known) - 1, 0))
+        hit = known[at] == tokens.words if len(known) else np.zeros(len(at), bool)
+        base = np.where(hit, logs[at], 0) if len(known) else np.zeros(len(at))
+        rare = np.concatenate([[0], np.cumsum(~hit)])[np.concatenate([[0], tokens.ends])]
+        levels = np.stack([words, pairs])
+        found = {
+            "n_tokens": tokens.ends - tokens.starts,
+            "n_frequent": np.add.reduceat(hit.astype(np.int64), tokens.starts),
+            "base": np.add.reduceat(base, tokens.starts),
+            "rare": pa.ListArray.from_arrays(pa.array(rare, pa.int32()), pa.array(tokens.words[~hit].view(np.int64))),
+            "levels": pa.array([levels[:, a:b].tobytes() for a, b in zip(tokens.starts, tokens.ends)], pa.binary()),
+        }
+        return pa.table({name: rows.column(name) for name in ("row", *keep)} | found)
+
+    rows = docs.select(F.monotonically_increasing_id().alias("row"), *keep, F.col(text).alias("text"))
+    added = StructType.fromDDL("n_tokens long, n_frequent long, base double, rare array<long>, levels binary")
+    return stage(_look_up(rows, model, finish, StructType([*rows.drop("text").schema, *added])), "found-texts")
+
+
+def _stored_levels(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, Tokens, np.ndarray, np.ndarray]]:
+    """Rows with the levels of their words and pairs; the tokens have ends, but no hashes."""
+    for batch in batches:
+        for start in range(0, batch.num_rows, 1024):
+            rows = batch.slice(start, 1024)
+            levels = [np.frombuffer(x, np.uint8).reshape(2, -1) for x in rows.column("levels").to_pylist()]
+            tokens = Tokens(np.zeros(0, np.uint64), np.cumsum([x.shape[1] for x in levels]))
+            yield rows, tokens, *np.concatenate(levels, axis=1)
+
+
+def _fit_weights(found: DataFrame, model: Model) -> np.ndarray:
     """Weights that make the training texts likeliest, each token left out of its own counts.
 
     Every level starts from one token for and one against its pairs, so few tokens cannot decide it alone.
     """
     values, total = model.values, model.total + model.distinct
 
-    def compare(rows: pa.Table, tokens: Tokens, words: np.ndarray, pairs: np.ndarray) -> pa.Table:
-        own, before = values[words], values[tokens.before(words)]
-        ratio = np.maximum(values[pairs] - 1, 0) / np.maximum(before - 1, 1) / (np.maximum(own, 1) / total)
-        ratio = np.where(ratio > 0, np.round(4 * np.log2(np.maximum(ratio, 1e-30))), -1000)
-        both, counts = np.unique((tokens.before(words).astype(np.int64) << 12) + ratio.astype(np.int64) + 2048, return_counts=True)
-        return pa.table({"level": both >> 12, "ratio": (both & 4095) - 2048, "tokens": counts})
-
-    found = _look_up(texts, model, compare, "level long, ratio long, tokens long")
-    rows = found.groupBy("level", "ratio").agg(F.sum("tokens").alias("tokens")).collect()
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for _, tokens, words, pairs in _stored_levels(batches):
+            # Few combinations of levels occur, so each is worked out once.
+            before = tokens.before(words)
+            combined = (before.astype(np.int32) << 16) + (words.astype(np.int32) << 8) + pairs
+            combined, counts = np.unique(combined, return_counts=True)
+            level, own, pair = combined >> 16, values[combined >> 8 & 255], values[combined & 255]
+            ratio = np.maximum(pair - 1, 0) / np.maximum(values[level] - 1, 1) / (np.maximum(own, 1) / total)
+            ratio = np.where(ratio > 0, np.round(4 * np.log2(np.maximum(ratio, 1e-30))), -1000).astype(np.int64)
+            yield pa.RecordBatch.from_pydict({"level": level.astype(np.int64), "ratio": ratio, "tokens": counts})
+
+    compared = found.select("levels").mapInArrow(compare, "level long, ratio long, tokens long")
+    rows = compared.groupBy("level", "ratio").agg(F.sum("tokens").alias("tokens")).collect()
     weights = np.zeros(len(values))
     for level in {row.level for row in rows} - {0}:
         ratios, counts = np.array([(2.0 ** (r.ratio / 4), r.tokens) for r in rows if r.level == level]).T
@@ -306,44 +372,29 @@ def score_texts(docs: DataFrame, model: Model, id_column: str = "doc_id", text:
     that estimate, from the filter's counts, against the pair's frequency
     after the token before. A null text is empty, and has its end token only.
     """
+    return _scores(look_up(docs.withColumn("_id", F.col(id_column)), model, ["_id"], text), model)
+
+
+def _scores(found: DataFrame, model: Model) -> DataFrame:
     every = math.log10(model.total + model.distinct + 1)
-    frequent = model.words.filter(F.col("count") >= max(1.0, model.total * FREQUENT)).toPandas()
-    order = np.argsort(frequent["word"].to_numpy(np.int64).view(np.uint64))
-    known = frequent["word"].to_numpy(np.int64).view(np.uint64)[order]
-    logs = np.log10(frequent["count"].to_numpy(np.float64)[order] + 1)
     values, weights = model.values, model.weights
 
-    def score(rows: pa.Table, tokens: Tokens, words: np.ndarray, pairs: np.ndarray) -> pa.Table:
-        before = tokens.before(words)
-        single = (values[words] + 1) / 10**every
-        paired = np.minimum(values[pairs] / np.maximum(values[before], 1), 1)
-        likely = np.log10(weights[before] * paired + (1 - weights[before]) * single)
-        at = np.minimum(np.searchsorted(known, tokens.words), max(len(known) - 1, 0))
-        hit = known[at] == tokens.words if len(known) else np.zeros(len(at), bool)
-        base = np.where(hit, logs[at], 0) if len(known) else np.zeros(len(at))
-        rare = np.concatenate([[0], np.cumsum(~hit)])[np.concatenate([[0], tokens.ends])]
-        add = np.add.reduceat
-        return pa.table(
-            {
-                "row": rows.column("row"),
-                "id": rows.column("id"),
-                "n_tokens": tokens.ends - tokens.starts,
-                "n_frequent": add(hit.astype(np.int64), tokens.starts),
-                "base": add(base, tokens.starts),
-                "score": add(likely, tokens.starts),
-                "rare": pa.ListArray.from_arrays(pa.array(rare, pa.int32()), pa.array(tokens.words[~hit].view(np.int64))),
-            }
-        )
-
-    rows = docs.select(F.monotonically_increasing_id().alias("row"), F.col(id_column).alias("id"), F.col(text).alias("text"))
-    kind = rows.schema["id"].dataType.simpleString()
-    schema = f"row long, id {kind}, n_tokens long, n_frequent long, base double, score double, rare array<long>"
-    scored = stage(_look_up(rows, model, score, schema), "scored-texts")
-    rare = scored.select("row", F.explode("rare").alias("word")).join(model.words, "word")
+    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rows, tokens, words, pairs in _stored_levels(batches):
+            before = tokens.before(words)
+            single = (values[words] + 1) / 10**every
+            paired = np.minimum(values[pairs] / np.maximum(values[before], 1), 1)
+            likely = np.log10(weights[before] * paired + (1 - weights[before]) * single)
+            columns = [*(rows.column(name) for name in SCORED), pa.array(np.add.reduceat(likely, tokens.starts))]
+            yield pa.RecordBatch.from_arrays(columns, [*SCORED, "score"])
+
+    schema = StructType([*found.select(*SCORED).schema, StructField("score", DoubleType())])
+    scored = found.select(*SCORED, "levels").mapInArrow(score, schema)
+    rare = found.select("row", F.explode("rare").alias("word")).join(model.words, "word")
     rare = rare.groupBy("row").agg(F.count("word").alias("n_rare"), F.sum(F.log10(F.col("count") + 1)).alias("rare_base"))
     none = F.lit(0)
-    return scored.drop("rare").join(rare, "row", "left").select(
-        "id",
+    return scored.join(rare, "row", "left").select(
+        F.col("_id").alias("id"),
         "n_tokens",
         (F.col("n_frequent") + F.coalesce("n_rare", none)).alias("n_known"),
         (F.col("base") + F.coalesce("rare_base", none) - F.col("n_tokens") * every).alias("base_score"),

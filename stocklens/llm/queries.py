@@ -7,8 +7,7 @@ from pyspark.sql import functions as F
 
 from stocklens.llm.balanced_shards import shard_report
 from stocklens.llm.benchmark_overlap import benchmark_passages
-from stocklens.llm.count_filter import in_fold, score_texts
-from stocklens.llm.count_filter import train as train_counts
+from stocklens.llm.count_filter import in_fold, train_and_score
 from stocklens.llm.encoding import token_counts, tokenizer_path
 from stocklens.llm.length_histogram import context_limits, length_histogram
 from stocklens.llm.license_templates import scan_licenses
@@ -106,10 +105,8 @@ def text_likelihood(spark: SparkSession, data_dir: str) -> DataFrame:
 
     ``held_out`` marks the documents that the model has not seen.
     """
-    docs = read_table(spark, data_dir, "documents")
-    held_out = in_fold("doc_id", 7, 2)
-    model = train_counts(docs.filter(~held_out))
-    return score_texts(docs, model).select(
+    model, scores = train_and_score(read_table(spark, data_dir, "documents"), in_fold("doc_id", 7, 2))
+    return scores.select(
         F.col("id").alias("doc_id"),
         in_fold("id", 7, 2).alias("held_out"),
         "n_tokens",

@@ -10,7 +10,7 @@ import numpy as np
 import pytest
 
 from stocklens.llm import count_filter
-from stocklens.llm.count_filter import CountFilter, level_counts, score_texts, text_tokens, train
+from stocklens.llm.count_filter import CountFilter, level_counts, score_texts, text_tokens, train, train_and_score
 from tests.llm.corpus import SCHEMA, odd_documents
 
 
@@ -82,3 +82,12 @@ def test_empty_tables(spark):
 def test_tokens_split_at_ascii_white_space():
     text = "A b\tC\x0b\x0cÉ d e\x1cf"
     assert len(text_tokens([text.encode(), b""]).words) == 7
+
+
+def test_one_look_up_gives_the_same_scores(spark):
+    docs = spark.createDataFrame([row for row in odd_documents() if row[0] is not None], SCHEMA).repartition(3)
+    held_out = count_filter.in_fold("doc_id", 7, 2)
+    _, found = train_and_score(docs, held_out)
+    apart = score_texts(docs, train(docs.filter(~held_out)))
+    exact = lambda rows: sorted((r.id, r.n_tokens, r.n_known, round(r.base_score, 6), round(r.score, 6)) for r in rows.collect())
+    assert exact(found) == exact(apart)
