@@ -1,8 +1,8 @@
 """Named analyses over a data folder of Parquet tables.
 
 Each function takes a session and a folder holding ``stock_prices``,
-``stock_listings``, ``price_lines`` and ``listing_lines`` and returns the
-analysis as a lazy DataFrame. Queries that store something (jobs,
+``stock_listings``, ``price_lines``, ``listing_lines`` and
+``listing_snapshots`` and returns the analysis as a lazy DataFrame. Queries that store something (jobs,
 quarantine tables, reports, the current-version table) write it when called
 and return the stored rows. The DataFrame-level functions they call live in
 the other ``plans`` modules and can be applied to any input of the same
