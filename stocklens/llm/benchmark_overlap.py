@@ -4,8 +4,8 @@ An edit changes at most q of a passage's q-grams. So where a document holds
 a benchmark item with few edits, at least ``length - q + 1 - edits * q`` of
 the item's q-grams recur close to one diagonal (document position minus item
 position). Shared q-grams are counted in overlapping bands of diagonals;
-bands below that number are dropped, and the rest are verified by an
-alignment that stays within the band.
+bands below that number are dropped. Neighbouring bands of an item are joined,
+and each is verified by an alignment that stays within it.
 """
 
 from __future__ import annotations
@@ -22,9 +22,12 @@ Q = 12
 #: Edits allowed for each byte of an item.
 EDIT_SHARE = 0.07
 #: Bytes of benchmark text that are broadcast at once; a larger benchmark takes several passes.
-BROADCAST_BYTES = 1 << 20
+BROADCAST_BYTES = 1 << 23
 #: Bytes of document text searched together.
 SEARCH_BYTES = 1 << 20
+#: Places of shared q-grams counted at once, and diagonals aligned at once.
+PLACES_AT_ONCE, DIAGONALS_AT_ONCE = 1 << 21, 1 << 17
+#: The least size of the table that tells most q-grams outside the benchmark; it grows with the benchmark.
 SLOT_BITS = 22
 FACTORS = np.uint64(0x9E3779B97F4A7C15), np.uint64(0xC2B2AE3D27D4EB4F)
 
@@ -100,43 +103,77 @@ class ItemIndex:
         grams = np.concatenate([*codes, np.empty(0, np.uint64)])
         order = np.argsort(grams, kind="stable")
         self.grams = grams[order]
-        self.items = np.repeat(np.arange(len(codes)), [len(c) for c in codes])[order]
-        self.places = np.concatenate([*(np.arange(len(c)) for c in codes), np.empty(0, np.int64)]).astype(np.int64)[order]
-        self.slots = np.zeros(1 << SLOT_BITS, bool)
-        self.slots[self.grams >> np.uint64(64 - SLOT_BITS)] = True
+        self.items = np.repeat(np.arange(len(codes), dtype=np.int32), [len(c) for c in codes])[order]
+        self.places = np.concatenate([*(np.arange(len(c), dtype=np.int32) for c in codes), np.empty(0, np.int32)])[order]
+        bits = max(SLOT_BITS, len(grams).bit_length() + 3)
+        self.shift = np.uint64(64 - bits)
+        self.slots = np.zeros(1 << bits, bool)
+        self.slots[self.grams >> self.shift] = True
         lengths = np.array([len(text) for text in self.texts], np.int64)
         self.edits = np.array([allowed_edits(n) for n in lengths], np.int64)
         self.needed = lengths - Q + 1 - self.edits * Q
         self.short = [i for i, n in enumerate(lengths) if n < Q]
 
-    def bands(self, data: bytes) -> list[tuple[int, int, int]]:
-        """``(item, first diagonal, last diagonal)`` of the bands that share enough q-grams."""
-        codes = gram_codes(data)
-        hits = np.flatnonzero(self.slots[codes >> np.uint64(64 - SLOT_BITS)])
-        first = np.searchsorted(self.grams, codes[hits], "left")
-        counts = np.searchsorted(self.grams, codes[hits], "right") - first
-        entries = np.repeat(first - np.cumsum(counts) + counts, counts) + np.arange(counts.sum())
-        items = self.items[entries]
+    def bands(self, data: bytes) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Items, first and last diagonals of the bands that share enough q-grams, by item and diagonal.
+
+        Every band overlaps the next one of its item by half.
+        """
+        longest = max(map(len, self.texts), default=0)
+        span = len(data) + longest + 2
+        keys, shared = [np.empty(0, np.int64)], [np.empty(0, np.int64)]
+        for places, entries in self._shared_grams(data):
+            items = self.items[entries].astype(np.int64)
+            band = (places - self.places[entries]) // (self.edits[items] + 1)
+            own, counts = np.unique(items * span + band + longest + 1, return_counts=True)
+            keys.append(own)
+            shared.append(counts)
+        half, at = np.unique(np.concatenate(keys), return_inverse=True)
+        counts = np.bincount(at, np.concatenate(shared), len(half)).astype(np.int64)
+        band, at = np.unique(np.concatenate([half, half - 1]), return_inverse=True)
+        counts = np.bincount(at, np.concatenate([counts, counts]), len(band))
+        items, band = band // span, band % span - longest - 1
+        enough = counts >= self.needed[items]
+        items, band = items[enough], band[enough]
         steps = self.edits[items] + 1
-        band = (np.repeat(hits, counts) - self.places[entries]) // steps
-        pairs = np.concatenate([np.stack([items, band]), np.stack([items, band - 1])], axis=1)
-        (items, band), shared = np.unique(pairs, axis=1, return_counts=True)
-        enough = shared >= self.needed[items]
-        steps = self.edits[items] + 1
-        return list(zip(items[enough].tolist(), (band * steps)[enough].tolist(), ((band + 2) * steps - 1)[enough].tolist()))
+        return items, band * steps, (band + 2) * steps - 1
+
+    def _shared_grams(self, data: bytes) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """Places in the data and the entries of the index that hold the q-gram found there, in portions."""
+        for begin in range(0, len(data), SEARCH_BYTES):
+            codes = gram_codes(data[begin : begin + SEARCH_BYTES + Q - 1])
+            hits = np.flatnonzero(self.slots[codes >> self.shift])
+            first = np.searchsorted(self.grams, codes[hits], "left")
+            counts = np.searchsorted(self.grams, codes[hits], "right") - first
+            ends = np.cumsum(counts)
+            start = 0
+            while start < len(hits):
+                before = ends[start - 1] if start else 0
+                end = max(start + 1, int(np.searchsorted(ends, before + PLACES_AT_ONCE, "right")))
+                own = counts[start:end]
+                entries = np.repeat(first[start:end] - ends[start:end] + own + before, own) + np.arange(own.sum())
+                yield begin + np.repeat(hits[start:end], own), entries
+                start = end
+
+    def regions(self, data: bytes, starts: np.ndarray) -> Iterator[tuple[int, int, int, int]]:
+        """``(text, item, first diagonal, last diagonal)`` of joined bands; texts begin at ``starts``."""
+        items, low, high = self.bands(data)
+        lengths = np.array([len(text) for text in self.texts], np.int64)
+        texts = np.clip(np.searchsorted(starts, (low + high + lengths[items]) // 2, "right") - 1, 0, len(starts) - 2)
+        joined = (items[1:] == items[:-1]) & (texts[1:] == texts[:-1]) & (low[1:] <= high[:-1] + 1)
+        joined &= low[1:] // DIAGONALS_AT_ONCE == low[:-1] // DIAGONALS_AT_ONCE
+        first = np.flatnonzero(np.concatenate([[True] * (len(items) > 0), ~joined]))
+        last = np.append(first[1:], len(items))[: len(first)] - 1
+        return zip(texts[first].tolist(), items[first].tolist(), low[first].tolist(), high[last].tolist())
 
     def search(self, texts: list[bytes]) -> Iterator[tuple[int, int, int, int, int]]:
         """``(text, item, edits, start, end)``: the best place of every item in every text that holds it."""
-        gap = bytes(Q)
         starts = np.cumsum([0, *(len(text) + Q for text in texts)])
         best: dict[tuple[int, int], tuple[int, int, int]] = {}
-        for item, low, high in self.bands(gap.join(texts)):
-            wanted = self.texts[item]
-            middle = (low + high + len(wanted)) // 2
-            at = min(max(int(np.searchsorted(starts, middle, "right")) - 1, 0), len(texts) - 1)
+        for at, item, low, high in self.regions(bytes(Q).join(texts), starts):
             if best.get((at, item), (1,))[0] == 0:
                 continue
-            found = passage_in(wanted, texts[at], low - int(starts[at]), high - int(starts[at]))
+            found = passage_in(self.texts[item], texts[at], low - int(starts[at]), high - int(starts[at]))
             if found and found < best.get((at, item), (found[0] + 1,)):
                 best[at, item] = found
         for item in self.short:

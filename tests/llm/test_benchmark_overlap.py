@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+import tracemalloc
 
 import pytest
 
@@ -52,6 +53,28 @@ def test_finds_what_a_full_alignment_finds(seed):
     assert found == expected and len({e for e in found.values()}) > 3
 
 
+@pytest.mark.parametrize("at_once", [None, 50])
+def test_repetitive_texts(monkeypatch, at_once):
+    if at_once:
+        monkeypatch.setattr(benchmark_overlap, "PLACES_AT_ONCE", at_once)
+        monkeypatch.setattr(benchmark_overlap, "DIAGONALS_AT_ONCE", at_once)
+        monkeypatch.setattr(benchmark_overlap, "SEARCH_BYTES", at_once)
+    items = [(1, "-" * 80), (2, "-" * 79 + "x"), (3, "-" * 40 + "=" * 40), (4, "ab " * 30), (5, "-" * 60 + "end of a list")]
+    texts = [b"-" * 700, b"-" * 50, b"ab " * 99 + b"-" * 300 + b"=" * 90, b"-" * 200 + b"end of a long list"]
+    index = ItemIndex(items)
+    found = {(at, index.ids[item]): edits for at, item, edits, *_ in index.search(texts)}
+    expected = {(at, item): least_edits(plain_text(wanted), text) for at, text in enumerate(texts) for item, wanted in items}
+    assert found == {(at, item): edits for (at, item), edits in expected.items() if edits <= allowed_edits(len(plain_text(dict(items)[item])))}
+
+
+def test_long_text_of_one_character_takes_bounded_memory():
+    index = ItemIndex([(1, "-" * 79 + "x")])
+    tracemalloc.start()
+    assert [edits for _, _, edits, *_ in index.search([b"-" * 300_000])] == [1]
+    assert tracemalloc.get_traced_memory()[1] < 300 << 20
+    tracemalloc.stop()
+
+
 @pytest.mark.parametrize("broadcast_bytes", [1 << 20, 300])
 def test_whole_table_with_odd_rows(spark, monkeypatch, broadcast_bytes):
     monkeypatch.setattr(benchmark_overlap, "BROADCAST_BYTES", broadcast_bytes)
