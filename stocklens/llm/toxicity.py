@@ -5,12 +5,13 @@ embedding of its character n-grams, so unseen forms of a word still count.
 The network reads overlapping windows that cover the whole text, attention
 weighs the words of a window, and the windows' results are pooled towards the
 most toxic one. It is trained with numpy on a bounded sample of labelled
-texts and scores all texts in Spark tasks.
+texts' windows, which Spark tasks draw, and scores all texts in Spark tasks.
 """
 
 from __future__ import annotations
 
 import itertools
+import zlib
 from collections.abc import Iterator
 
 import numpy as np
@@ -25,6 +26,8 @@ GRAMS = (4, 6)
 EMBEDDING, HIDDEN = 12, 10
 #: Labelled texts of each class that are used for training at most.
 TOXIC_TEXTS, CLEAN_TEXTS = 1000, 2000
+#: Windows of a text that training may see, and the bytes of the longest such window.
+TRAINING_WINDOWS, TRAINING_BYTES = 64, 2000
 #: Steps of training, the texts of each, and the windows drawn from a text.
 STEPS, TEXTS_AT_ONCE, WINDOWS_OF_A_TEXT = 240, 48, 8
 LEARNING_RATE = 0.02
@@ -132,6 +135,20 @@ def text_windows(sequences: list[list[bytes]]) -> tuple[Vocabulary, np.ndarray,
     return Vocabulary(list(numbers)), windows, firsts
 
 
+def training_windows(text: str) -> list[bytes]:
+    """The words of the windows that training may see: all, or a random choice from a longer text.
+
+    Windows of more than ``TRAINING_BYTES`` hold hardly any real words and are left out.
+    """
+    words = text_words(text)
+    windows = [b" ".join(words[STEP * i : STEP * i + WINDOW]) for i in range(window_counts([words])[0])]
+    usable = [window for window in windows if len(window) <= TRAINING_BYTES]
+    if len(usable) <= TRAINING_WINDOWS:
+        return usable
+    chosen = np.random.default_rng(zlib.crc32(usable[0])).choice(len(usable), TRAINING_WINDOWS, replace=False)
+    return [usable[i] for i in sorted(chosen)]
+
+
 # --- the network --------------------------------------------------------------
 
 
@@ -236,16 +253,14 @@ def loss_slopes(p: Parameters, vocabulary: Vocabulary, windows: np.ndarray, firs
     return float(loss), slopes
 
 
-def train(texts: list[str], toxic: np.ndarray, clean_importance: float = 1.0, seed: int = 7) -> Parameters:
-    """Fits the network to labelled texts by Adam, which moves only embeddings of words that occur.
+def train(texts: list[list[bytes]], toxic: np.ndarray, clean_importance: float = 1.0, seed: int = 7) -> Parameters:
+    """Fits the network to labelled texts' windows by Adam, which moves only embeddings of words that occur.
 
     Every time a text takes part, some of its windows are drawn anew.
     ``clean_importance`` is the weight of a clean text against a toxic one.
     """
     p = new_parameters(seed)
     rng = np.random.default_rng(seed)
-    sequences = [text_words(text) for text in texts]
-    counts = window_counts(sequences)
     mean = {name: np.zeros_like(value) for name, value in p.items()}
     square = {name: np.zeros_like(value) for name, value in p.items()}
     order: list[int] = []
@@ -254,8 +269,8 @@ def train(texts: list[str], toxic: np.ndarray, clean_importance: float = 1.0, se
         if not order:
             order = rng.permutation(len(texts)).tolist()
         own, order = order[:TEXTS_AT_ONCE], order[TEXTS_AT_ONCE:]
-        drawn = [rng.permutation(counts[i])[:WINDOWS_OF_A_TEXT] for i in own]
-        vocabulary, windows, _ = text_windows([sequences[i][STEP * w : STEP * w + WINDOW] for i, chosen in zip(own, drawn) for w in chosen])
+        drawn = [rng.permutation(len(texts[i]))[:WINDOWS_OF_A_TEXT] for i in own]
+        vocabulary, windows, _ = text_windows([texts[i][w].split() for i, chosen in zip(own, drawn) for w in chosen])
         firsts = np.concatenate([[0], np.cumsum([len(chosen) for chosen in drawn])[:-1]]).astype(np.int64)
         importance = np.where(toxic[own], 1.0, clean_importance)
         _, slopes = loss_slopes(p, vocabulary, windows, firsts, toxic[own], importance)
@@ -283,8 +298,9 @@ def train_on(docs: DataFrame, labels: DataFrame, id_column: str = "doc_id", text
     """A network fitted to at most ``TOXIC_TEXTS`` toxic and ``CLEAN_TEXTS`` clean labelled documents.
 
     The sample takes the ids with the smallest hashes of each class; both
-    classes keep their real proportion through weights. Null labels, ids and
-    texts are left out. Without any labelled text the network is untrained and
+    classes keep their real proportion through weights. Of each text, at most
+    ``TRAINING_WINDOWS`` windows reach the driver. Null labels, ids and texts
+    are left out, and of rows with one id and label all but one. Without any labelled text the network is untrained and
     calls every text clean.
     """
     known = labels.filter(F.col(toxic).isin(0, 1)).select(F.col(id_column).alias("id"), F.col(toxic).cast("int").alias("toxic")).filter("id is not null").distinct()
@@ -292,13 +308,15 @@ def train_on(docs: DataFrame, labels: DataFrame, id_column: str = "doc_id", text
     order = F.xxhash64("id")
     chosen = known.filter("toxic = 1").orderBy(order).limit(TOXIC_TEXTS).unionByName(known.filter("toxic = 0").orderBy(order).limit(CLEAN_TEXTS))
     texts = docs.select(F.col(id_column).alias("id"), F.col(text).alias("text")).filter("text is not null")
-    rows = texts.join(F.broadcast(chosen), "id").dropDuplicates(["id", "toxic"]).orderBy(order).toPandas()
-    if rows.empty:
+    windows = F.arrow_udf(lambda column: pa.array([training_windows(t.as_py()) for t in column], pa.list_(pa.binary())), "array<binary>")
+    drawn = texts.join(F.broadcast(chosen), "id").select("id", "toxic", windows("text").alias("windows")).filter(F.size("windows") > 0)
+    rows = drawn.groupBy("id", "toxic").agg(F.min("windows").alias("windows")).orderBy(order, "toxic").toArrow()
+    if not rows.num_rows:
         return new_parameters() | {"output": np.zeros(2 * HIDDEN, np.float32)}
     is_toxic = rows["toxic"].to_numpy() == 1
     taken = max(1, is_toxic.sum()), (~is_toxic).sum()
     importance = (sizes.get(0, 0) / max(1, taken[1])) / max(1e-9, sizes.get(1, 1) / taken[0])
-    return train(rows["text"].tolist(), is_toxic, importance)
+    return train(rows["windows"].to_pylist(), is_toxic, importance)
 
 
 def score_toxicity(docs: DataFrame, parameters: Parameters, id_column: str = "doc_id", text: str = "text") -> DataFrame:

@@ -8,7 +8,7 @@ import numpy as np
 import pytest
 
 from stocklens.llm import toxicity
-from stocklens.llm.toxicity import loss_slopes, new_parameters, pool_windows, score_toxicity, text_scores, text_windows, text_words, train, train_on, window_results
+from stocklens.llm.toxicity import loss_slopes, new_parameters, pool_windows, score_toxicity, text_scores, text_windows, text_words, train, train_on, training_windows, window_results
 
 
 def made_up_texts(count: int, seed: int) -> tuple[list[str], np.ndarray]:
@@ -49,13 +49,23 @@ def test_slopes_equal_differences(monkeypatch):
 
 def test_held_out_accuracy_and_whole_texts(monkeypatch):
     monkeypatch.setattr(toxicity, "STEPS", 60)
-    network = train(*made_up_texts(500, 1))
+    known, marks = made_up_texts(500, 1)
+    network = train([training_windows(text) for text in known], marks)
     texts, toxic = made_up_texts(300, 2)
     assert ((text_scores(network, texts) >= 0.5) == toxic).mean() > 0.95
     clean = " ".join(t for t, bad in zip(texts, toxic) if not bad)
     assert text_scores(network, [clean])[0] < 0.5 < text_scores(network, [f"{clean} {'grumbolt ' * 5}"])[0]
 
 
+def test_training_sees_a_bounded_part_of_each_text():
+    words = [f"w{i}" for i in range(100_000)]
+    drawn = training_windows(" ".join(words))
+    assert len(drawn) == toxicity.TRAINING_WINDOWS and len(set(drawn)) == len(drawn)
+    assert all(window.split()[0] in {b"w%d" % i for i in range(0, 100_000, toxicity.STEP)} for window in drawn)
+    assert training_windows(" ".join(words[:100])) == [" ".join(words[i : min(i + 40, 100)]).encode() for i in (0, 30, 60)]
+    assert training_windows("") == [b""] and training_windows("x" * 5_000_000) == []
+
+
 def test_odd_rows(spark, monkeypatch):
     monkeypatch.setattr(toxicity, "STEPS", 40)
     texts, toxic = made_up_texts(300, 3)
