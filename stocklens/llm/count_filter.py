@@ -5,21 +5,22 @@ constant factor, and each n-gram enters a Bloom filter once for every level up
 to its own. A look-up asks for level 1, 2 and so on until one is missing; the
 last level found gives the count. The filter consists of segments by n-gram
 hash, so every segment is built by one task from what the others counted. It
-grows with the corpus; if it exceeds what may be broadcast at once, the texts
-are scored in several passes, each with a block of segments.
+grows with the corpus. While it is small enough, it is broadcast; a larger one
+stays where it is, and the n-grams of the texts are sent to its segments.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Callable, Iterable, Iterator, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import BinaryType, DoubleType, StructField, StructType
+from pyspark.sql.types import ArrayType, DoubleType, LongType, StructField, StructType
 
 from stocklens.operators.staging import stage
 
@@ -29,7 +30,7 @@ LEVEL_FACTOR = 1.25
 SEGMENT_BITS, PROBES = 21, 3
 #: Tokens for which a segment is made.
 SEGMENT_TOKENS = 1 << 18
-#: Bytes of segments that are broadcast at once.
+#: Bytes of a filter that is broadcast at most.
 BROADCAST_BYTES = 1 << 28
 #: Words that make up at least this part of all tokens are broadcast with their exact counts.
 FREQUENT = 1 / (1 << 17)
@@ -198,7 +199,7 @@ class Model(NamedTuple):
     ``distinct`` are their sum and number. ``segments`` holds the filter of
     ``2 ** bits`` segments. ``weights`` has, for each level of the word before,
     the weight of the pair's relative frequency against the word's own.
-    ``blocks`` keeps the block of the filter that was broadcast last.
+    ``shared`` keeps the broadcast of the filter.
     """
 
     words: DataFrame
@@ -208,7 +209,7 @@ class Model(NamedTuple):
     bits: int
     values: np.ndarray
     weights: np.ndarray
-    blocks: dict
+    shared: list
 
 
 def train(docs: DataFrame, text: str = "text") -> Model:
@@ -238,88 +239,147 @@ def count_texts(docs: DataFrame, text: str = "text") -> Model:
             words, counts = np.unique(tokens.words, return_counts=True)
             yield pa.RecordBatch.from_arrays([pa.array(words.view(np.int64)), pa.array(counts)], ["word", "count"])
 
-    words = stage(texts.mapInArrow(count, "word long, count long").groupBy("word").agg(F.sum("count").alias("count")), "word-counts")
+    words = stage(texts.mapInArrow(count, "word long, count long").groupBy("word").agg(F.sum("count").alias("count")), "word-counts", free_shuffles=True)
     total, distinct, largest = words.agg(F.coalesce(F.sum("count"), F.lit(0)), F.count("word"), F.coalesce(F.max("count"), F.lit(0))).first()
     bits = max(0, math.ceil(math.log2(max(total, 1) / SEGMENT_TOKENS)))
     thresholds = level_counts(largest)
-    segments = stage(_build_filter(texts, bits, thresholds), "count-filter")
+    segments = stage(_build_filter(texts, bits, thresholds), "count-filter", free_shuffles=True)
     values = np.concatenate([[0.0], np.sqrt(thresholds[:-1] * (thresholds[1:] - 1.0)), thresholds[-1:]])
-    return Model(words, total, distinct, segments, bits, values, np.zeros(len(values)), {})
-
-
-def _block(model: Model, first: int, count: int):
-    """A broadcast block of the filter; the last one asked for is kept. Segments arrive one by one."""
-    if first not in model.blocks:
-        model.blocks.clear()
-        own = model.segments.filter(F.col("segment").between(first, first + count - 1)).toLocalIterator()
-        loaded = CountFilter(((row.segment, row.cells) for row in own), first, count, model.bits)
-        model.blocks[first] = model.segments.sparkSession.sparkContext.broadcast(loaded)
-    return model.blocks[first]
-
-
-def _look_up(rows: DataFrame, model: Model, finish: Callable, schema: StructType) -> DataFrame:
-    """Levels of all words and pairs of each row's text, handed to ``finish(rows, tokens, words, pairs)``."""
-    at_once = max(1, BROADCAST_BYTES >> (SEGMENT_BITS - 3))
-    firsts = range(0, 1 << model.bits, at_once)
-    for first in firsts:
-        block = _block(model, first, min(at_once, (1 << model.bits) - first))
-        last = first == firsts[-1]
-        columns = StructType([*(f for f in rows.schema if f.name != "levels"), StructField("levels", BinaryType())])
-        rows = rows.mapInArrow(_levels(block, finish if last else None), schema if last else columns)
-        rows = rows if last else stage(rows, "found-levels")
-    return rows
-
-
-def _levels(block, finish: Callable | None):
-    """Adds what one block of the filter knows; several blocks' levels are kept as bytes between passes."""
-
-    def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for rows, tokens in _token_batches(batches):
-            size = len(tokens.words)
-            levels = block.value.levels(np.concatenate([tokens.words, tokens.pairs()])).reshape(2, size)
-            if "levels" in rows.schema.names:
-                before = [np.frombuffer(x, np.uint8).reshape(2, -1) for x in rows.column("levels").to_pylist()]
-                levels = np.maximum(levels, np.concatenate(before, axis=1))
-                rows = rows.drop_columns("levels")
-            if finish:
-                yield from finish(rows, tokens, *levels).to_batches()
-            else:
-                kept = [levels[:, a:b].tobytes() for a, b in zip(tokens.starts, tokens.ends)]
-                yield from rows.append_column("levels", pa.array(kept, pa.binary())).to_batches()
-
-    return find
+    return Model(words, total, distinct, segments, bits, values, np.zeros(len(values)), [])
 
 
 def look_up(docs: DataFrame, model: Model, keep: Sequence[str], text: str = "text") -> DataFrame:
     """What the model knows of every row's text, stored: all that fitting and scoring need of it.
 
     Adds to the columns ``keep`` a ``row`` number, ``n_tokens``, the number of
-    frequent tokens and the sum of their logarithms (``base``), the hashes of
-    ``rare`` tokens, and ``levels``: a byte for each token, then one for each pair.
+    tokens whose counts are settled (``n_frequent``) and the sum of their
+    logarithms (``base``), the hashes of the other, ``rare`` tokens, and
+    ``levels``: a byte for each token, then one for each pair.
     """
+    rows = docs.select(F.monotonically_increasing_id().alias("row"), *keep, F.col(text).alias("text"))
+    added = StructType.fromDDL("n_tokens long, n_frequent long, base double, rare array<long>, levels binary")
+    schema = StructType([*rows.drop("text").schema, *added])
+    small = 1 << (model.bits + SEGMENT_BITS - 3) <= max(BROADCAST_BYTES, 1 << (SEGMENT_BITS - 3))
+    found = _look_up_here(rows, model, schema) if small else _look_up_in_segments(rows, model, schema)
+    return stage(found, "found-texts", free_shuffles=True)
+
+
+def _described(rows: pa.Table, tokens: Tokens, levels: np.ndarray, logs: np.ndarray, settled: np.ndarray, rare: np.ndarray) -> pa.Table:
+    """The rows with what ``look_up`` adds; ``logs``, ``settled`` and ``rare`` have a value for each token."""
+    ends = np.concatenate([[0], np.cumsum(rare)])[np.concatenate([[0], tokens.ends])]
+    found = {
+        "n_tokens": tokens.ends - tokens.starts,
+        "n_frequent": np.add.reduceat(settled.astype(np.int64), tokens.starts),
+        "base": np.add.reduceat(logs, tokens.starts),
+        "rare": pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(tokens.words[rare].view(np.int64))),
+        "levels": pa.array([levels[:, a:b].tobytes() for a, b in zip(tokens.starts, tokens.ends)], pa.binary()),
+    }
+    return pa.table({name: rows.column(name) for name in rows.column_names if name != "text"} | found)
+
+
+def _look_up_here(rows: DataFrame, model: Model, schema: StructType) -> DataFrame:
+    """Looks texts up where they are, in a broadcast filter and the exact counts of frequent words."""
+    if not model.shared:
+        # Segments arrive one by one.
+        segments = ((row.segment, row.cells) for row in model.segments.toLocalIterator())
+        model.shared.append(rows.sparkSession.sparkContext.broadcast(CountFilter(segments, 0, 1 << model.bits, model.bits)))
+    shared = model.shared[0]
     frequent = model.words.filter(F.col("count") >= max(1.0, model.total * FREQUENT)).toPandas()
     order = np.argsort(frequent["word"].to_numpy(np.int64).view(np.uint64))
     known = frequent["word"].to_numpy(np.int64).view(np.uint64)[order]
     logs = np.log10(frequent["count"].to_numpy(np.float64)[order] + 1)
 
-    def finish(rows: pa.Table, tokens: Tokens, words: np.ndarray, pairs: np.ndarray) -> pa.Table:
-        at = np.minimum(np.searchsorted(known, tokens.words), max(len(known) - 1, 0))
-        hit = known[at] == tokens.words if len(known) else np.zeros(len(at), bool)
-        base = np.where(hit, logs[at], 0) if len(known) else np.zeros(len(at))
-        rare = np.concatenate([[0], np.cumsum(~hit)])[np.concatenate([[0], tokens.ends])]
-        levels = np.stack([words, pairs])
-        found = {
-            "n_tokens": tokens.ends - tokens.starts,
-            "n_frequent": np.add.reduceat(hit.astype(np.int64), tokens.starts),
-            "base": np.add.reduceat(base, tokens.starts),
-            "rare": pa.ListArray.from_arrays(pa.array(rare, pa.int32()), pa.array(tokens.words[~hit].view(np.int64))),
-            "levels": pa.array([levels[:, a:b].tobytes() for a, b in zip(tokens.starts, tokens.ends)], pa.binary()),
-        }
-        return pa.table({name: rows.column(name) for name in ("row", *keep)} | found)
+    def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for held, tokens in _token_batches(batches):
+            levels = shared.value.levels(np.concatenate([tokens.words, tokens.pairs()])).reshape(2, -1)
+            at = np.minimum(np.searchsorted(known, tokens.words), max(len(known) - 1, 0))
+            hit = known[at] == tokens.words if len(known) else np.zeros(len(at), bool)
+            base = np.where(hit, logs[at], 0) if len(known) else np.zeros(len(at))
+            yield from _described(held, tokens, levels, base, hit, ~hit).to_batches()
 
-    rows = docs.select(F.monotonically_increasing_id().alias("row"), *keep, F.col(text).alias("text"))
-    added = StructType.fromDDL("n_tokens long, n_frequent long, base double, rare array<long>, levels binary")
-    return stage(_look_up(rows, model, finish, StructType([*rows.drop("text").schema, *added])), "found-texts")
+    return rows.mapInArrow(find, schema)
+
+
+def _look_up_in_segments(rows: DataFrame, model: Model, schema: StructType) -> DataFrame:
+    """Sends the distinct words and pairs of each portion of texts to the filter's segments, and the answers back.
+
+    A portion's hashed tokens are stored once; its distinct hashes are sorted,
+    so the answers of all segments, one after another, are in their order.
+    """
+    bits = model.bits
+    kept = StructType([*rows.drop("text").schema, StructField("n_tokens", LongType())])
+    portions = StructType([StructField("portion", LongType()), StructField("rows", ArrayType(kept)), *StructType.fromDDL("words binary, places binary")])
+
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for held, tokens in _token_batches(batches):
+            held = held.drop_columns("text").append_column("n_tokens", pa.array(tokens.ends - tokens.starts))
+            words, places = np.unique(tokens.words, return_inverse=True)
+            # Bytes of equal worth lie together, which compresses better.
+            places = places.astype("<u4").view(np.uint8).reshape(-1, 4).T.tobytes()
+            listed = pa.ListArray.from_arrays(pa.array([0, held.num_rows], pa.int32()), held.to_struct_array().combine_chunks())
+            columns = [held["row"].combine_chunks()[:1], listed, pa.array([words.tobytes()], pa.binary()), pa.array([places], pa.binary())]
+            yield pa.RecordBatch.from_arrays(columns, portions.names)
+
+    def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for i in range(batch.num_rows):
+                _, tokens, words, _ = _unpacked(batch.slice(i, 1))
+                pairs = np.unique(tokens.pairs())
+                numbers = np.arange((1 << bits) + 1, dtype=np.uint64)
+                (of_words, _), (of_pairs, rest) = _address(words, bits), _address(pairs, bits)
+                columns = [pa.array(np.arange(1 << bits, dtype=np.int32)), pa.array(np.full(1 << bits, batch["portion"][i].as_py()))]
+                for values, cuts in ((words, np.searchsorted(of_words, numbers)), (rest.astype("<u4"), np.searchsorted(of_pairs, numbers))):
+                    columns.append(_cut(values, cuts))
+                yield pa.RecordBatch.from_arrays(columns, ["segment", "portion", "words", "pairs"])
+
+    def answer(asked: pa.Table, known: pa.Table) -> pa.Table:
+        if not asked.num_rows:
+            return pa.table({"portion": pa.array([], pa.int64()), "segment": pa.array([], pa.int32())} | {name: pa.array([], pa.binary()) for name in ("words", "counts", "pairs")})
+        number = asked["segment"][0].as_py()
+        own = CountFilter(((number, cells) for cells in known["cells"].drop_null().to_pylist()), number, 1, bits)
+        exact = known.select(["word", "count"]).drop_null()
+        order = np.argsort(exact["word"].to_numpy().view(np.uint64))
+        hashes = np.append(exact["word"].to_numpy().view(np.uint64)[order], np.uint64(0))
+        counts = np.append(exact["count"].to_numpy()[order], 0)
+        words, pairs = (np.frombuffer(b"".join(asked[name].to_pylist()), kind) for name, kind in (("words", "<u8"), ("pairs", "<u4")))
+        at = np.searchsorted(hashes[:-1], words)
+        found = np.where(hashes[at] == words, counts[at], 0)
+        pairs = (np.uint64(number) << np.uint64(64 - bits)) | (pairs.astype(np.uint64) << np.uint64(32 - bits))
+        cuts = [np.concatenate([[0], np.cumsum(pc.binary_length(asked[name]).to_numpy() // size)]) for name, size in (("words", 8), ("pairs", 4))]
+        answers = {"words": _cut(own.levels(words), cuts[0]), "counts": _cut(found, cuts[0]), "pairs": _cut(own.levels(pairs), cuts[1])}
+        return pa.table({"portion": asked["portion"], "segment": asked["segment"]} | answers)
+
+    def finish(portion: pa.Table, answers: pa.Table) -> pa.Table:
+        held, tokens, _, places = _unpacked(portion.combine_chunks().to_batches()[0])
+        answers = answers.sort_by("segment")
+        words, counts, pairs = (np.frombuffer(b"".join(answers[name].to_pylist()), kind) for name, kind in (("words", "u1"), ("counts", "<i8"), ("pairs", "u1")))
+        _, where = np.unique(tokens.pairs(), return_inverse=True)
+        counts = counts[places]
+        levels = np.stack([words[places], pairs[where]])
+        return _described(held.drop_columns("n_tokens"), tokens, levels, np.log10(counts + 1.0), counts > 0, np.zeros(len(places), bool))
+
+    packed = stage(rows.mapInArrow(pack, portions), "token-portions", free_shuffles=True)
+    asked = packed.mapInArrow(ask, "segment int, portion long, words binary, pairs binary")
+    none = F.lit(None)
+    exact = model.words.select(F.shiftrightunsigned("word", 64 - bits).cast("int").alias("segment"), none.cast("binary").alias("cells"), "word", "count")
+    known = model.segments.select("segment", "cells", none.cast("long").alias("word"), none.cast("long").alias("count")).unionByName(exact)
+    answers = asked.groupBy("segment").cogroup(known.groupBy("segment")).applyInArrow(answer, "portion long, segment int, words binary, counts binary, pairs binary")
+    answers = stage(answers, "filter-answers", free_shuffles=True)
+    return packed.groupBy("portion").cogroup(answers.groupBy("portion")).applyInArrow(finish, schema)
+
+
+def _cut(values: np.ndarray, cuts: np.ndarray) -> pa.Array:
+    """The bytes of the values between neighbouring cuts."""
+    offsets = pa.array(cuts * values.itemsize, pa.int32())
+    return pa.Array.from_buffers(pa.binary(), len(cuts) - 1, [None, offsets.buffers()[1], pa.py_buffer(np.ascontiguousarray(values))])
+
+
+def _unpacked(portion: pa.RecordBatch) -> tuple[pa.Table, Tokens, np.ndarray, np.ndarray]:
+    """The rows of a stored portion, their tokens, the distinct words, and each token's place among these."""
+    rows = pa.Table.from_struct_array(portion["rows"].flatten())
+    words = np.frombuffer(portion["words"][0].as_py(), "<u8")
+    places = np.ascontiguousarray(np.frombuffer(portion["places"][0].as_py(), np.uint8).reshape(4, -1).T).view("<u4").ravel()
+    return rows, Tokens(words[places], np.cumsum(rows["n_tokens"].to_numpy())), words, places
 
 
 def _stored_levels(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, Tokens, np.ndarray, np.ndarray]]:

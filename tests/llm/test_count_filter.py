@@ -11,6 +11,7 @@ import pytest
 
 from stocklens.llm import count_filter
 from stocklens.llm.count_filter import CountFilter, level_counts, score_texts, text_tokens, train, train_and_score
+from stocklens.operators.staging import stage
 from tests.llm.corpus import SCHEMA, odd_documents
 
 
@@ -91,3 +92,17 @@ def test_one_look_up_gives_the_same_scores(spark):
     apart = score_texts(docs, train(docs.filter(~held_out)))
     exact = lambda rows: sorted((r.id, r.n_tokens, r.n_known, round(r.base_score, 6), round(r.score, 6)) for r in rows.collect())
     assert exact(found) == exact(apart)
+
+
+def test_a_large_filter_gives_the_same_scores_and_stores_texts_once(spark, monkeypatch):
+    docs = spark.createDataFrame([row for row in odd_documents() if row[0] is not None], SCHEMA).repartition(3)
+    stored = []
+    monkeypatch.setattr(count_filter, "SEGMENT_TOKENS", 200)
+    monkeypatch.setattr(count_filter, "stage", lambda df, name, **options: stored.append(name) or stage(df, name, **options))
+    results = []
+    for limit in (1 << 28, 1 << 18):
+        monkeypatch.setattr(count_filter, "BROADCAST_BYTES", limit)
+        model, found = train_and_score(docs, count_filter.in_fold("doc_id", 7, 2))
+        results.append(sorted((r.id, r.n_tokens, r.n_known, round(r.base_score, 6), round(r.score, 6)) for r in found.collect()))
+    assert model.bits >= 3 and results[0] == results[1]
+    assert len(stored) <= 8
