@@ -308,9 +308,7 @@ def train_on(docs: DataFrame, labels: DataFrame, id_column: str = "doc_id", text
     order = F.xxhash64("id")
     chosen = known.filter("toxic = 1").orderBy(order).limit(TOXIC_TEXTS).unionByName(known.filter("toxic = 0").orderBy(order).limit(CLEAN_TEXTS))
     texts = docs.select(F.col(id_column).alias("id"), F.col(text).alias("text")).filter("text is not null")
-    windows = F.arrow_udf(lambda column: pa.array([training_windows(t.as_py()) for t in column], pa.list_(pa.binary())), "array<binary>")
-    drawn = texts.join(F.broadcast(chosen), "id").select("id", "toxic", windows("text").alias("windows")).filter(F.size("windows") > 0)
-    rows = drawn.groupBy("id", "toxic").agg(F.min("windows").alias("windows")).orderBy(order, "toxic").toArrow()
+    rows = _drawn_windows(texts.join(F.broadcast(chosen), "id")).orderBy(order, "toxic").toArrow()
     if not rows.num_rows:
         return new_parameters() | {"output": np.zeros(2 * HIDDEN, np.float32)}
     is_toxic = rows["toxic"].to_numpy() == 1
@@ -319,6 +317,17 @@ def train_on(docs: DataFrame, labels: DataFrame, id_column: str = "doc_id", text
     return train(rows["windows"].to_pylist(), is_toxic, importance)
 
 
+def _drawn_windows(texts: DataFrame) -> DataFrame:
+    """``(id, toxic, windows)`` of texts with usable windows.
+
+    Texts without any are dropped after grouping: a filter on the function's
+    result would run it twice, in twice as many Python workers.
+    """
+    windows = F.arrow_udf(lambda column: pa.array([training_windows(t.as_py()) or None for t in column], pa.list_(pa.binary())), "array<binary>")
+    drawn = texts.select("id", "toxic", windows("text").alias("windows"))
+    return drawn.groupBy("id", "toxic").agg(F.min("windows").alias("windows")).filter("windows is not null")
+
+
 def score_toxicity(docs: DataFrame, parameters: Parameters, id_column: str = "doc_id", text: str = "text") -> DataFrame:
     """``(document, score)``: every row as a struct of its columns, with its probability of being toxic.
 
@@ -333,7 +342,7 @@ def score_toxicity(docs: DataFrame, parameters: Parameters, id_column: str = "do
     return docs.select(F.struct(*docs.columns).alias("document"), score(F.coalesce(F.col(text), F.lit(""))).alias("score"))
 
 
-def _portions(texts: pa.Array, size: int = 1 << 20) -> Iterator[list[str]]:
+def _portions(texts: pa.Array, size: int = 1 << 18) -> Iterator[list[str]]:
     """Texts of about ``size`` characters together."""
     held, characters = [], 0
     for text in texts:

@@ -83,3 +83,11 @@ def test_empty_tables(spark):
     network = train_on(docs, labels)
     assert score_toxicity(docs, network).count() == 0
     assert text_scores(network, ["any text"])[0] < 0.5
+
+
+def test_training_windows_are_drawn_once(spark, capsys):
+    texts = spark.createDataFrame([(1, 1, "a b"), (2, 0, ""), (3, 0, "x" * 5000)], "id long, toxic int, text string")
+    drawn = toxicity._drawn_windows(texts)
+    drawn.explain()
+    assert capsys.readouterr().out.count("ArrowEvalPython") == 1
+    assert {row.id: row.windows for row in drawn.collect()} == {1: [b"a b"], 2: [b""]}
