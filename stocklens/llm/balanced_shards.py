@@ -125,7 +125,8 @@ def read_shards(spark: SparkSession, folder: str, schema: StructType) -> DataFra
     rows = spark.read.schema(schema).parquet(folder).select("*", "_metadata.file_path", "_metadata.row_index")
     files = rows.groupBy("shard", "file_path").agg(F.count(F.lit(1)).alias("rows"))
     before = F.sum("rows").over(Window.partitionBy("shard").orderBy("file_path")) - F.col("rows")
-    starts = files.select("file_path", before.alias("start"))
+    # One short row for each file; sent to all tasks, so that the documents are read where they lie and not shuffled again.
+    starts = F.broadcast(files.select("file_path", before.alias("start")))
     return rows.join(starts, "file_path").select("document", "size", "shard", (F.col("start") + F.col("row_index")).alias("slot"))
 
 

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import itertools
 import random
+import re
 import zlib
 from collections import Counter, defaultdict
 
@@ -80,5 +81,18 @@ def test_written_shards_hold_whole_documents(spark):
     assert Counter(tuple(row["document"]) for row in written.collect()) == Counter(rows)
 
 
+def test_written_shards_are_read_without_a_shuffle_of_documents(spark, capsys):
+    docs = spark.range(50).selectExpr("id AS doc_id", "repeat('word ', int(id)) AS text")
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        write_shards(docs, new_folder(spark, "shards"), 3).explain("formatted")
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+    steps = capsys.readouterr().out.split("\n\n")
+    shuffles = [step for step in steps if re.match(r"\s*\(\d+\) Exchange\n", step)]
+    assert shuffles and not [step for step in shuffles if "document" in step]
+
+
 def test_no_documents(spark):
     assert shard_report(spark.createDataFrame([], SCHEMA), new_folder(spark, "shards"), 24).count() == 0
