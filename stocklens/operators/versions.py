Merge a batch of quotes into its table in one aggregation

Symptom: streaming_current_quotes shuffled and sorted the rows of each later batch twice before it stored them.
Evidence: the batch was reduced to current versions by itself, and then once more together with the rows of the table. Both steps group by ticker and date.
Fix: raw rows count as one version each and join the table's rows before a single aggregation, which still combines repeats before the shuffle.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 863 -> 635 s, shuffle 3.70 -> 2.84 GB, spill 0.00 -> 0.00 GB, read 7.46 -> 6.61 GB, longest task 7 -> 7 s, peak JVM execution memory of a task 235 -> 268 MB; at 6 GB of input CPU 3268 -> 2495 s, shuffle 22.24 -> 17.11 GB, spill 0.00 -> 0.00 GB, read 44.29 -> 39.18 GB, longest task 16 -> 13 s, peak JVM execution memory of a task 470 -> 470 MB; with hot keys, at 1 GB of input CPU 720 -> 617 s, shuffle 3.10 -> 2.37 GB, spill 0.00 -> 0.00 GB, read 7.10 -> 6.39 GB, longest task 7 -> 7 s, peak JVM execution memory of a task 268 -> 268 MB.

@@ -23,10 +23,13 @@ def _version_struct() -> F.Column:
     return F.struct(*[F.col(c) for c in VERSION_ORDER])
 
 
-def current_versions(prices: DataFrame, count_col: str = "n_versions") -> DataFrame:
-    """One row per ticker and date: its current version and how many rows it had."""
+def current_versions(prices: DataFrame, count_col: str = "n_versions", counted: F.Column | None = None) -> DataFrame:
+    """One row per ticker and date: its current version and how many rows it had.
+
+    ``counted`` is the aggregate that counts them, for rows that stand for several.
+    """
     agg = prices.groupBy(*KEY).agg(
-        F.max(_version_struct()).alias("_v"), F.count(F.lit(1)).alias(count_col)
+        F.max(_version_struct()).alias("_v"), (F.count(F.lit(1)) if counted is None else counted).alias(count_col)
     )
     return agg.select(*KEY, *[F.col(f"_v.{c}").alias(c) for c in VERSION_ORDER], count_col).select(
         *QUOTE_COLUMNS, count_col
@@ -36,14 +39,10 @@ def current_versions(prices: DataFrame, count_col: str = "n_versions") -> DataFr
 def merge_versions(current: DataFrame, batch: DataFrame, count_col: str = "n_versions") -> DataFrame:
     """Fold a batch of raw rows into an existing current table.
 
-    Each side keeps its counts; the larger version wins. Equal to
-    ``current_versions`` over the union of all rows seen.
+    Rows of the table keep their counts and each raw row counts once, so one
+    aggregation reduces both. Equal to ``current_versions`` over the union of
+    all rows seen.
     """
-    incoming = current_versions(batch, count_col)
+    incoming = batch.select(*QUOTE_COLUMNS, F.lit(1).cast("bigint").alias(count_col))
     both = current.select(*QUOTE_COLUMNS, count_col).unionByName(incoming)
-    agg = both.groupBy(*KEY).agg(
-        F.max(_version_struct()).alias("_v"), F.sum(count_col).alias(count_col)
-    )
-    return agg.select(*KEY, *[F.col(f"_v.{c}").alias(c) for c in VERSION_ORDER], count_col).select(
-        *QUOTE_COLUMNS, count_col
-    )
+    return current_versions(both, count_col, F.sum(count_col))

@@ -115,6 +115,18 @@ def test_current_versions_merge_in_any_order(spark):
         assert got == expected
 
 
+def test_merging_a_batch_shuffles_its_rows_once(spark):
+    from tests.test_plans import plan_text
+
+    # Made-up quotes; the second and third rows are equal, and a ticker is missing.
+    rows = [(t, 1.0, c, 1.0, 1.0, 1.0, 5, dt.date(2020, 1, 2), dt.datetime(2020, 1, 3)) for t, c in [("A", 1.0), ("A", 2.0), ("A", 2.0), (None, None), (None, None)]]
+    batch = spark.createDataFrame(rows, PRICE_SCHEMA + ", recorded_at timestamp")
+    stored = spark.createDataFrame(current_versions(batch).collect(), current_versions(batch).schema)
+    merged = merge_versions(stored, batch)
+    assert {(r.ticker, r.close, r.n_versions) for r in merged.collect()} == {("A", 2.0, 6), (None, None, 4)}
+    assert plan_text(merge_versions(stored, batch)).count("Arguments: hashpartitioning(ticker") == 1
+
+
 def test_near_duplicate_names_by_case_blanks_and_unicode_form(spark):
     from stocklens.plans.quality import near_duplicate_company_names
 
