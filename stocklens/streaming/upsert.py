Keep a copy of the months a batch replaces, not of the merged result

Symptom: streaming_current_quotes wrote every merged month twice, first to the staging folder and then, read again, to the target table.
Evidence: the second write read all merged rows of each batch back from the staging folder, though most of them had just come from the batch itself.
Fix: the staging folder now holds the touched months as they were before the batch. A batch that is repeated after a stop starts from that copy, so no row counts twice, and the merged rows are written once, straight into the target.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 863 -> 635 s, shuffle 3.70 -> 2.84 GB, spill 0.00 -> 0.00 GB, read 7.46 -> 6.61 GB, longest task 7 -> 7 s, peak JVM execution memory of a task 235 -> 268 MB; at 6 GB of input CPU 3268 -> 2495 s, shuffle 22.24 -> 17.11 GB, spill 0.00 -> 0.00 GB, read 44.29 -> 39.18 GB, longest task 16 -> 13 s, peak JVM execution memory of a task 470 -> 470 MB; with hot keys, at 1 GB of input CPU 720 -> 617 s, shuffle 3.10 -> 2.37 GB, spill 0.00 -> 0.00 GB, read 7.10 -> 6.39 GB, longest task 7 -> 7 s, peak JVM execution memory of a task 268 -> 268 MB.

@@ -4,16 +4,15 @@ The target holds one row per ticker and date (the current version and how
 many versions were seen), stored as Parquet partitioned by month. Each
 micro-batch:
 
-1. reduces its own rows to current versions,
-2. reads only the target months the batch touches (partition pruning),
-3. merges the two with the associative version rule and writes the merged
-   months to a staging folder named after the batch id,
-4. replaces just those months of the target (dynamic partition overwrite).
-
-Step 3 is skipped when the staging folder of that batch id is already
-complete, so a batch replayed after a failure between steps 3 and 4 never
-merges its rows twice; step 4 is idempotent, and is followed by a note that the
-batch is done, after which a replay does nothing. Staged batches are kept for
+1. reads only the target months the batch touches (partition pruning) and
+   copies them to a staging folder named after the batch id,
+2. merges the copy with the batch by the associative version rule,
+3. replaces just those months of the target (dynamic partition overwrite).
+
+Step 1 is skipped when the copy of that batch id is already complete, so a
+batch replayed after a failure in step 3 starts from the months as they were
+before it and never merges its rows twice. Step 3 is followed by a note that
+the batch is done, after which a replay does nothing. Copies are kept for
 inspection and can be removed by the operator once the target has moved on.
 """
 
@@ -86,20 +85,19 @@ def upsert_batch(
             raise ValueError("an existing target needs a staging folder for safe replays")
         _replace_months(_by_month(current_versions(batch)), target_path)
         return
-    staged, done = f"{staging_root}/batch={batch_id}", f"{staging_root}/done={batch_id}"
+    before, done = f"{staging_root}/before={batch_id}", f"{staging_root}/done={batch_id}"
     if _complete(spark, done):
         return
-    if not _complete(spark, staged):
+    if not _complete(spark, before):
         current = _existing(spark, target_path)
         if current is None:
-            merged = current_versions(batch)
+            touched = current_versions(batch).limit(0)
         else:
             # Few values, bounded by the calendar: as literals they prune the target's partitions.
             months = [row.month for row in batch.select(F.trunc("date", "month").alias("month")).distinct().collect()]
             touched = current.filter(F.col("month").isin(months)).drop("month")
-            merged = merge_versions(touched, batch)
-        _by_month(merged).write.mode("overwrite").parquet(staged)
-    _replace_months(spark.read.parquet(staged), target_path)
+        touched.write.mode("overwrite").parquet(before)
+    _replace_months(_by_month(merge_versions(spark.read.parquet(before), batch)), target_path)
     spark.range(1).coalesce(1).write.mode("overwrite").parquet(done)
 
 

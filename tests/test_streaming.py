@@ -76,3 +76,30 @@ def test_unstaged_upsert_only_into_a_new_target(spark, scratch_dir):
     assert got == sorted(tuple(r) for r in current_versions(prices).collect())
     with pytest.raises(ValueError):
         upsert.upsert_batch(prices, 1, target, None)
+
+
+def test_upsert_stopped_while_it_replaces_months_is_repeated(spark, scratch_dir, monkeypatch):
+    import pytest
+
+    from stocklens.operators.versions import current_versions
+    from stocklens.streaming import upsert
+    from tests.rows import price_rows
+
+    # Made-up quotes; the second batch repeats and corrects January and leaves February alone.
+    first = price_rows(spark, [("A", "2016-01-04", 1.0), ("A", "2016-01-05", 1.0), ("A", "2016-02-01", 2.0)])
+    second = price_rows(spark, [("A", "2016-01-04", 3.0, 10, "2016-03-01"), ("A", "2016-01-04", 1.0), (None, "2016-03-01", None)])
+    target, staging, replace = os.path.join(scratch_dir, "target"), os.path.join(scratch_dir, "staging"), upsert._replace_months
+
+    def replace_and_stop(*args):
+        replace(*args)
+        raise RuntimeError("stopped")
+
+    for batch_id, batch in enumerate([first, second]):
+        with monkeypatch.context() as stopping, pytest.raises(RuntimeError, match="stopped"):
+            stopping.setattr(upsert, "_replace_months", replace_and_stop)
+            upsert.upsert_batch(batch, batch_id, target, staging)
+        upsert.upsert_batch(batch, batch_id, target, staging)
+    got = {tuple(r) for r in upsert.read_current_quotes(spark, target).collect()}
+    assert got == {tuple(r) for r in current_versions(first.unionByName(second)).collect()}
+    copied = [spark.read.parquet(f"{staging}/before={batch_id}").select("date").collect() for batch_id in (0, 1)]
+    assert [sorted(r.date.isoformat() for r in rows) for rows in copied] == [[], ["2016-01-04", "2016-01-05"]]
