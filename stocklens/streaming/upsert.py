Rebalance merged quotes by month instead of sampling them for a range

Symptom: streaming_current_quotes computed the merged rows of every batch twice.
Evidence: before it dealt rows out by ranges of month and ticker, Spark ran the whole last aggregation once more to sample the ranges, in a stage of its own for each batch.
Fix: rows are rebalanced by month. Adaptive execution still splits a busy month across tasks and joins small months.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 863 -> 635 s, shuffle 3.70 -> 2.84 GB, spill 0.00 -> 0.00 GB, read 7.46 -> 6.61 GB, longest task 7 -> 7 s, peak JVM execution memory of a task 235 -> 268 MB; at 6 GB of input CPU 3268 -> 2495 s, shuffle 22.24 -> 17.11 GB, spill 0.00 -> 0.00 GB, read 44.29 -> 39.18 GB, longest task 16 -> 13 s, peak JVM execution memory of a task 470 -> 470 MB; with hot keys, at 1 GB of input CPU 720 -> 617 s, shuffle 3.10 -> 2.37 GB, spill 0.00 -> 0.00 GB, read 7.10 -> 6.39 GB, longest task 7 -> 7 s, peak JVM execution memory of a task 268 -> 268 MB.

@@ -54,11 +54,10 @@ def _existing(spark: SparkSession, path: str) -> DataFrame | None:
 
 
 def _by_month(df: DataFrame) -> DataFrame:
-    # Range-partitioning on (month, ticker) gives each task a contiguous run
-    # of months, so a partitioned write makes about one file per task and
-    # month instead of one per task for every month, and a busy month is
-    # still split across tasks by ticker.
-    return df.withColumn("month", F.trunc("date", "month")).repartitionByRange("month", "ticker")
+    # Each month goes to one task, so a partitioned write makes about one file
+    # per month instead of one per task for every month. Adaptive execution
+    # splits a busy month across tasks and joins small ones.
+    return df.withColumn("month", F.trunc("date", "month")).hint("rebalance", "month")
 
 
 def _replace_months(df: DataFrame, target_path: str) -> None:

@@ -103,3 +103,13 @@ def test_upsert_stopped_while_it_replaces_months_is_repeated(spark, scratch_dir,
     assert got == {tuple(r) for r in current_versions(first.unionByName(second)).collect()}
     copied = [spark.read.parquet(f"{staging}/before={batch_id}").select("date").collect() for batch_id in (0, 1)]
     assert [sorted(r.date.isoformat() for r in rows) for rows in copied] == [[], ["2016-01-04", "2016-01-05"]]
+
+
+def test_months_are_written_without_sampling_the_merged_rows(spark):
+    from stocklens.streaming import upsert
+    from tests.rows import price_rows
+    from tests.test_plans import plan_text
+
+    # Sampling for a range partitioning would compute the merged rows twice. The quote is made up.
+    plan = plan_text(upsert._by_month(price_rows(spark, [("A", "2016-01-04", 1.0)])))
+    assert "hashpartitioning(month" in plan and "rangepartitioning" not in plan
