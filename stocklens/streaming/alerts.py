@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from stocklens.operators.staging import stage
 from stocklens.sources.published import latest_version, publish, read_published
 from stocklens.streaming.jobs import with_trigger
 
@@ -36,7 +37,8 @@ def merge_signs(known: DataFrame | None, batch: DataFrame, silent_days: int = SI
     Columns: ``ticker``, ``seen``, ``last_date`` (the latest trading date
     recorded until then), ``resumed_at`` (NULL for a ticker's latest sign) and
     ``silent``: more than ``silent_days`` passed before the next sign, or
-    until the latest row of any ticker.
+    until the latest row of any ticker. That row is known only after all signs
+    have been found, so these few rows are stored before they are compared.
     """
     signs = _signs(batch)
     if known is not None:
@@ -53,6 +55,7 @@ def merge_signs(known: DataFrame | None, batch: DataFrame, silent_days: int = SI
     kept = following.filter(F.col("resumed_at").isNull() | far(F.col("seen"), F.col("resumed_at")))
     if known is not None:
         kept = kept.unionByName(known.filter("resumed_at IS NOT NULL").drop("silent"))
+    kept = stage(kept, "signs-of-life")
     now = kept.agg(F.max("seen").alias("now"))
     return kept.join(F.broadcast(now)).withColumn("silent", far(F.col("seen"), F.coalesce("resumed_at", "now"))).drop("now")
 

@@ -8,7 +8,8 @@ from collections import defaultdict
 
 from stocklens.operators.staging import stage
 from stocklens.streaming.alerts import merge_signs
-from tests.rows import PRICES
+from tests.rows import PRICES, price_rows
+from tests.test_plans import plan_text
 
 DAYS = dt.timedelta(days=1)
 
@@ -43,3 +44,12 @@ def test_alerts_in_batches(spark):
             known = stage(merge_signs(known, spark.createDataFrame(batch, PRICES)), "signs")
         found = known.filter("silent").select("ticker", "seen", "last_date", "resumed_at").collect()
         assert {tuple(row) for row in found} == expected_alerts(rows) and len(found) == len(expected_alerts(rows))
+
+
+def test_signs_are_found_once_for_each_batch(spark):
+    batch = price_rows(spark, [("A", "2015-01-05", 1.0), ("A", "2015-01-05", 1.0), (None, "2015-01-06", None), ("B", "2015-03-02", 1.0)])
+    found = merge_signs(None, batch)
+    assert {(row.ticker, row.silent) for row in found.collect()} == {("A", True), (None, True), ("B", False)}
+    plan = plan_text(found)
+    assert "Window" not in plan and "hashpartitioning" not in plan
+    assert merge_signs(None, batch.limit(0)).collect() == []
