Compare only the rows of ticker-days that were delivered more than once

Symptom: duplicate_quotes shuffled three times as much as it read.
Evidence: all rows went through three shuffles (121, 77 and 76 MB over 0.09 GB), but only 27,207 of 1,940,403 ticker-days had more than one row and reached the result.
Fix: repeated ticker-days are found from their keys first. A shuffled semi-join keeps their rows, and only these are counted and compared. Nothing is broadcast; each task holds its share of the repeated keys in memory, each key once.
Effect: at 1 GB of input CPU 312 -> 243 s, shuffle 2.91 -> 1.68 GB, spill 0.00 -> 0.00 GB, read 0.88 -> 0.91 GB, longest task 9 -> 7 s, peak JVM execution memory of a task 470 -> 201 MB; at 6 GB of input CPU 1179 -> 790 s, shuffle 17.46 -> 9.87 GB, spill 0.00 -> 0.00 GB, read 5.29 -> 5.48 GB, longest task 12 -> 9 s, peak JVM execution memory of a task 436 -> 671 MB; with hot keys, at 1 GB of input CPU 288 -> 277 s, shuffle 2.76 -> 1.92 GB, spill 0.00 -> 0.00 GB, read 0.88 -> 0.91 GB, longest task 9 -> 7 s, peak JVM execution memory of a task 436 -> 168 MB.

@@ -38,16 +38,21 @@ def sector_yearly_trend_current(prices: DataFrame, listings: DataFrame, **kw) ->
 def duplicate_quotes(prices: DataFrame) -> DataFrame:
     """Every ticker and date delivered more than once, and how its versions differ.
 
-    Rows are first reduced to distinct rows with their multiplicity (grouping
-    treats NULLs as equal and NaN as one value), so the per-key step sees
-    each distinct version once. Repeats are counted before the first shuffle,
-    which spreads a ticker-day's versions over all partitions; the second
-    combines them before it gathers a ticker-day.
+    Most ticker-days are delivered once, so those delivered more often are
+    found first, from the keys alone, and only their rows are compared. These
+    are reduced to distinct rows with their multiplicity (grouping treats
+    NULLs as equal and NaN as one value), so the per-key step sees each
+    distinct version once. Repeats are counted before the shuffle, which
+    spreads a ticker-day's versions over all partitions; the next one combines
+    them before it gathers a ticker-day.
     """
     cols = prices.columns
-    distinct_rows = prices.groupBy(*cols).agg(F.count(F.lit(1)).alias("_n"))
+    repeated = prices.groupBy("ticker", "date").count().filter("count > 1").select(F.col("ticker").alias("_ticker"), F.col("date").alias("_date"))
+    same_day = F.col("ticker").eqNullSafe(F.col("_ticker")) & F.col("date").eqNullSafe(F.col("_date"))
+    # Only keys are held in memory, each once, so prices need no sort for this join.
+    distinct_rows = prices.join(repeated.hint("shuffle_hash"), same_day, "left_semi").groupBy(*cols).agg(F.count(F.lit(1)).alias("_n"))
     usable_close = F.when(~F.isnan("close"), F.col("close"))
-    agg = distinct_rows.groupBy("ticker", "date").agg(
+    return distinct_rows.groupBy("ticker", "date").agg(
         F.sum("_n").alias("n_rows"),
         F.count(F.lit(1)).alias("n_distinct_rows"),
         F.count_distinct("close").alias("n_closes"),
@@ -56,7 +61,6 @@ def duplicate_quotes(prices: DataFrame) -> DataFrame:
         F.min("recorded_at").alias("first_recorded_at"),
         F.max("recorded_at").alias("last_recorded_at"),
     )
-    return agg.filter(F.col("n_rows") > 1)
 
 
 def _utc_day(ts: F.Column) -> F.Column:

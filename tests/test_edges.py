@@ -127,6 +127,28 @@ def test_merging_a_batch_shuffles_its_rows_once(spark):
     assert plan_text(merge_versions(stored, batch)).count("Arguments: hashpartitioning(ticker") == 1
 
 
+def test_duplicates_are_compared_only_among_repeated_ticker_days(spark):
+    from stocklens.plans.quality import duplicate_quotes
+    from tests.rows import price_rows
+    from tests.test_plans import plan_text
+
+    # Made-up quotes: repeats, corrections, missing tickers, and days delivered once.
+    nan = float("nan")
+    rows = [("A", "2020-01-02", 1.0), ("A", "2020-01-02", 1.0), ("A", "2020-01-02", nan), ("A", "2020-01-03", 1.0), ("B", "2020-01-02", 1.0)]
+    missing = [(None, "2020-01-02", None), (None, "2020-01-02", 2.0, None, "2020-01-05"), (None, "2020-01-03", 2.0)]
+    prices = price_rows(spark, rows + missing)
+    undated = prices.filter("ticker = 'B'").withColumn("date", F.lit(None).cast("date"))
+    found = duplicate_quotes(prices.unionByName(undated).unionByName(undated))
+    day, later = dt.date(2020, 1, 2), dt.datetime(2020, 1, 5)
+    first = dt.datetime(2020, 1, 2)
+    assert {tuple(row) for row in found.collect()} == {
+        ("A", day, 3, 2, 2, 1.0, 1.0, first, first), (None, day, 2, 2, 1, 2.0, 2.0, first, later), ("B", None, 2, 1, 1, 1.0, 1.0, first, first)
+    }
+    assert duplicate_quotes(prices.limit(0)).collect() == []
+    tree = plan_text(duplicate_quotes(prices)).split("\n\n")[0]
+    assert "ShuffledHashJoin LeftSemi" in tree and tree.index("HashAggregate") < tree.index("ShuffledHashJoin")
+
+
 def test_near_duplicate_names_by_case_blanks_and_unicode_form(spark):
     from stocklens.plans.quality import near_duplicate_company_names
 
